@@ -18,9 +18,16 @@ COUNTS = ("goods_click", "cart_click", "favorites_click", "sales_uv")
 TRAFFIC_COLUMNS = ("goods_id", "data_date") + COUNTS + ("onsale_days",)
 
 
+def typed_date(daily: DataFrame):
+    """``data_date`` as a DATE: parsed from yyyyMMdd, or as is in a staged table."""
+    if dict(daily.dtypes).get("data_date") == "date":
+        return F.col("data_date")
+    return compact_date("data_date")
+
+
 def distinct_traffic(daily: DataFrame) -> DataFrame:
     """Distinct rows with a real date; ``data_date`` becomes a DATE."""
-    typed = daily.select(*TRAFFIC_COLUMNS).withColumn("data_date", compact_date("data_date"))
+    typed = daily.select(*TRAFFIC_COLUMNS).withColumn("data_date", typed_date(daily))
     return typed.where(F.col("data_date").isNotNull()).repartition("goods_id").distinct()
 
 
@@ -63,7 +70,7 @@ def goods_open_date(daily: DataFrame) -> DataFrame:
     aggregate, independent of file order.
     """
     rows = (
-        daily.select("goods_id", compact_date("data_date").alias("d"), "onsale_days")
+        daily.select("goods_id", typed_date(daily).alias("d"), "onsale_days")
         .where(F.col("d").isNotNull() & F.col("onsale_days").isNotNull())
     )
     first = rows.groupBy("goods_id").agg(F.min(F.struct("d", "onsale_days")).alias("f"))
