@@ -28,17 +28,25 @@ def _first_reason(checks: list[tuple[str, object]]):
     return expr
 
 
-def tag_sales_records(sales: DataFrame, sku_goods: DataFrame) -> DataFrame:
-    """Distinct sales rows with ``reason``: the first failing check, or NULL."""
-    skus = sku_goods.select("sku_id").distinct().withColumn("_known", F.lit(True))
-    rows = sales.select(*SALES_FIELDS).distinct().join(skus, "sku_id", "left")
-    reason = _first_reason([
+def known_skus(sku_goods: DataFrame) -> DataFrame:
+    """Mapped SKU ids with a ``_known`` marker, for a left join."""
+    return sku_goods.select("sku_id").distinct().withColumn("_known", F.lit(True))
+
+
+def sales_reason():
+    """First failing check of a sales row joined to ``known_skus``, or NULL."""
+    return _first_reason([
         ("bad_date", compact_date("data_date").isNull()),
         ("unknown_sku", F.col("_known").isNull()),
         ("bad_quantity", F.col("goods_num").isNull() | (F.col("goods_num") < 1)),
         ("bad_price", is_bad_price("goods_price") | is_bad_price("orginal_shop_price")),
     ])
-    return rows.select(*SALES_FIELDS, reason.alias("reason"))
+
+
+def tag_sales_records(sales: DataFrame, sku_goods: DataFrame) -> DataFrame:
+    """Distinct sales rows with ``reason``: the first failing check, or NULL."""
+    rows = sales.select(*SALES_FIELDS).distinct().join(known_skus(sku_goods), "sku_id", "left")
+    return rows.select(*SALES_FIELDS, sales_reason().alias("reason"))
 
 
 def tag_traffic_rows(daily: DataFrame, sku_goods: DataFrame) -> DataFrame:

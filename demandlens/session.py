@@ -24,13 +24,21 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the session names none."""
+    """The session's checkpoint folder.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, a ``checkpoints`` folder under the session's
+    warehouse directory, which is shared storage on a cluster, becomes the
+    context's checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/checkpoints")
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
