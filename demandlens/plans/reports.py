@@ -64,12 +64,14 @@ def stage_weekly_sales(
 ) -> DataFrame:
     """Write every counted record with its date and week; return the staged table.
 
-    The staged table is partitioned by ``own_week`` so the forecast step
-    reads only the weeks it needs.
+    The forecast step reads every week (prices are means over the whole
+    history), so the table is not partitioned by week: each file holds the
+    records of a set of SKUs, as the de-duplication shuffle clustered them,
+    and file counts grow with the data, not with data times weeks.
     """
     out = out_dir or new_work_dir(spark, "staged-sales")
     staged = S.stage_weekly_sales(read_table(spark, data_dir, SALES), settings)
-    write_table(staged, out, partition_by=("own_week",))
+    write_table(staged, out)
     return read_staged(spark, out).select(
         "sku_id", "data_date", "own_week", "goods_num", "goods_price", "orginal_shop_price", "load_time"
     )
@@ -182,7 +184,7 @@ def stage_target_traffic(
     out = out_dir or new_work_dir(spark, "staged-traffic")
     targets, sku_goods, daily = (read_table(spark, data_dir, n) for n in (TARGETS, MAPPING, TRAFFIC))
     goods = C.distinct_target_goods(targets, sku_goods)
-    write_table(TR.stage_target_traffic(daily, goods, settings), out, partition_by=("own_week",))
+    write_table(TR.stage_target_traffic(daily, goods, settings), out)
     return read_staged(spark, out).select(
         "goods_id", "data_date", "own_week", *TR.COUNTS, "onsale_days"
     )
