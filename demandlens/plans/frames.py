@@ -219,7 +219,7 @@ def _case_frame_i(expr_of) -> str:
     return f"CASE {parts} END"
 
 
-TARGET_SALES_SQL = f"""WITH {COUNTED_SALES_CTE}, {sales_pivot_cte()},
+TARGET_SALES_CTES = f"""WITH {COUNTED_SALES_CTE}, {sales_pivot_cte()},
 target_sales AS (SELECT t.sku_id, {", ".join(f"p.sales_{w}" for w in range(15))}
                  FROM forecast_targets t LEFT JOIN sales_pivot p ON t.sku_id = p.sku_id)"""
 
@@ -229,7 +229,7 @@ SELECT sku_id, w AS own_week,
   CASE w {" ".join(f"WHEN {w} THEN {smoothed_sql(w)}" for w in range(15))} END AS smoothed
 FROM sales_pivot, range(0, 15) r(w)"""
 
-DECAYED_DEMAND_LEVEL_SQL = f"""{TARGET_SALES_SQL}
+DECAYED_DEMAND_LEVEL_SQL = f"""{TARGET_SALES_CTES}
 SELECT sku_id, frame, {_case_frame(level_sql)} AS level
 FROM target_sales, {_FRAMES_SQL}"""
 
@@ -243,17 +243,17 @@ def _median_sql(frame: str) -> str:
     return f"CASE WHEN sales_0 IS NOT NULL THEN CAST(({arr}[4] + {arr}[5]) AS DOUBLE) / 2 END"
 
 
-SALES_MEAN_MEDIAN_SQL = f"""{TARGET_SALES_SQL}
+SALES_MEAN_MEDIAN_SQL = f"""{TARGET_SALES_CTES}
 SELECT sku_id, frame, {_case_frame(_mean_sql)} AS mean_sale, {_case_frame(_median_sql)} AS median_sale
 FROM target_sales, {_FRAMES_SQL}"""
 
-CUMULATIVE_SALES_WINDOWS_SQL = f"""{TARGET_SALES_SQL}
+CUMULATIVE_SALES_WINDOWS_SQL = f"""{TARGET_SALES_CTES}
 SELECT sku_id, frame, CAST(i AS INTEGER) AS i, {_case_frame_i(window_sql)} AS sales_win
 FROM target_sales, {_FRAME_I_SQL}"""
 
 _NO_PATH = "'nan_nan_nan_nan_nan'"
 
-WINDOW_ROWS_SQL = f"""WITH {COUNTED_SALES_CTE}, {sales_pivot_cte()}, {TARGET_GOODS_CTE},
+WINDOW_ROWS_CTES = f"""WITH {COUNTED_SALES_CTE}, {sales_pivot_cte()}, {TARGET_GOODS_CTE},
 base AS (
   SELECT tg.sku_id, tg.goods_id, gi.brand_id, gi.cat_level1_id,
          coalesce({CAT_PATH_SQL.replace('cat_level', 'gi.cat_level')}, {_NO_PATH}) AS cat_path,
@@ -270,7 +270,7 @@ wins AS (
 
 
 def _share_sql(key: str, total: str) -> str:
-    return f"""{WINDOW_ROWS_SQL},
+    return f"""{WINDOW_ROWS_CTES},
 tot AS (SELECT {key}, frame, i, CAST(coalesce(sum(sales_win), 0) AS DOUBLE) AS {total}
         FROM wins WHERE {key} IS NOT NULL GROUP BY {key}, frame, i)
 SELECT w.sku_id, w.frame, w.i, t.{total},
@@ -282,7 +282,7 @@ GOODS_LEVEL_SHARES_SQL = _share_sql("goods_id", "goods_total")
 BRAND_LEVEL_SHARES_SQL = _share_sql("brand_id", "brand_total")
 CATEGORY_LEVEL_SHARES_SQL = _share_sql("cat_level1_id", "cat1_total")
 
-PATH_LEVEL_STATS_SQL = f"""{WINDOW_ROWS_SQL},
+PATH_LEVEL_STATS_SQL = f"""{WINDOW_ROWS_CTES},
 tot AS (SELECT cat_path, frame, i, CAST(coalesce(sum(sales_win), 0) AS DOUBLE) AS path_total,
                avg(sales_win) AS path_mean
         FROM wins GROUP BY cat_path, frame, i)
@@ -291,7 +291,7 @@ SELECT w.sku_id, w.frame, w.i, w.cat_path, t.path_total, t.path_mean,
        w.sales_win - t.path_mean AS gap
 FROM wins w LEFT JOIN tot t ON w.cat_path = t.cat_path AND w.frame = t.frame AND w.i = t.i"""
 
-PATH_SALES_RANK_SQL = f"""{WINDOW_ROWS_SQL}
+PATH_SALES_RANK_SQL = f"""{WINDOW_ROWS_CTES}
 SELECT sku_id, frame, i, cat_path,
   CASE WHEN sales_win IS NOT NULL THEN
     rank() OVER (PARTITION BY cat_path, frame, i ORDER BY sales_win ASC NULLS LAST)
