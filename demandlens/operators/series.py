@@ -99,18 +99,13 @@ def traffic_windows(frame: str, settings: ForecastSettings = DEFAULT_SETTINGS) -
     return out
 
 
-def frame_table(
-    table: DataFrame,
+def frame_columns(
     frame: str,
     settings: ForecastSettings = DEFAULT_SETTINGS,
     with_traffic: bool = True,
     keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """One row per SKU of a frame: level, mean, median, windows and ratios.
-
-    Everything is a column expression over the wide row, built in a single
-    projection.
-    """
+) -> list[Column]:
+    """Named columns of one frame: level, mean, median, windows and ratios."""
     n = settings.frame_weeks
     cols = [
         F.col("sku_id"),
@@ -130,7 +125,39 @@ def frame_table(
             safe_ratio(wins[i - 1], tw["click_win"][i - 1]).alias(f"sales_per_click_{i}")
             for i in range(1, n + 1)
         ]
-    return table.select(*cols)
+    return cols
+
+
+def frame_table(
+    table: DataFrame,
+    frame: str,
+    settings: ForecastSettings = DEFAULT_SETTINGS,
+    with_traffic: bool = True,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """One row per SKU of a frame: level, mean, median, windows and ratios.
+
+    Everything is a column expression over the wide row, built in a single
+    projection.
+    """
+    return table.select(*frame_columns(frame, settings, with_traffic, keep))
+
+
+def frames_table(
+    table: DataFrame,
+    frames: tuple[str, ...],
+    settings: ForecastSettings = DEFAULT_SETTINGS,
+    with_traffic: bool = True,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Rows of several frames from one pass over the wide table.
+
+    Each frame is a struct of the same named columns over the same row,
+    and ``inline`` turns them into one row per (SKU, frame). A union of one
+    projection per frame would plan the wide table once per frame.
+    """
+    structs = [F.struct(*frame_columns(f, settings, with_traffic, keep)) for f in frames]
+    return table.select(F.inline(F.array(*structs)))
 
 
 def long_windows(frames: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...], n: int = 8) -> DataFrame:

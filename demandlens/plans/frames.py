@@ -13,7 +13,7 @@ from demandlens.config import DEFAULT_SETTINGS, FRAMES, ForecastSettings
 from demandlens.operators import hierarchy as H
 from demandlens.operators.catalog import target_catalog_goods
 from demandlens.operators.sales import counted_sales, sku_sales_pivot
-from demandlens.operators.series import frame_table, long_windows, smoothed_columns
+from demandlens.operators.series import frames_table, long_windows, smoothed_columns
 from demandlens.operators.skutable import goods_facts, target_sku_table
 from demandlens.operators.traffic import goods_open_date, goods_traffic_pivot
 from demandlens.sources.tables import CATALOG, MAPPING, SALES, TARGETS, TRAFFIC, read_table
@@ -43,8 +43,7 @@ def target_sales(spark: SparkSession, data_dir: str, settings: ForecastSettings
 
 
 def _both_frames(table: DataFrame, settings: ForecastSettings, **kw) -> DataFrame:
-    parts = [frame_table(table, f, settings, **kw) for f in FRAMES]
-    return parts[0].unionByName(parts[1])
+    return frames_table(table, FRAMES, settings, **kw)
 
 
 def kalman_smoothed_sales(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
