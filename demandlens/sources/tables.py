@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandlens.session import path_exists
+
 SALES = "goodsale"
 TRAFFIC = "goodsdaily"
 CATALOG = "goodsinfo"
@@ -71,13 +73,26 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw input stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one raw input: ``<data_dir>/<name>.parquet``, else ``<data_dir>/<name>.csv``.
+
+    Either may be one file or a folder of part files; the CSV form must be
+    headed.
+    """
+    path = table_path(data_dir, name)
+    csv_path = table_path(data_dir, name, "csv")
+    if not path_exists(spark, path) and path_exists(spark, csv_path):
+        return read_csv_table(spark, csv_path, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headed CSV of one raw input, selecting and casting by name."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read a headed CSV of one raw input, selecting and casting by name.
+
+    Leading and trailing spaces are kept: identifiers match exactly as written.
+    """
+    raw = spark.read.options(
+        header=True, inferSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
     return raw.select(
         *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]
     )
