@@ -13,9 +13,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins from
 # runtime sizes (broadcast only when the shuffled side turns out small) and
-# splits skewed join partitions; ANSI mode stays on.
+# splits skewed join partitions; ANSI mode stays on. Streaming state lives in
+# RocksDB on local disk, not on the executor heap: the keyed state of the
+# feed jobs grows with SKUs times weeks and is never expired, because a
+# restated record must replace its version however late it arrives.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

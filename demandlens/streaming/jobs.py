@@ -131,7 +131,7 @@ def start_goods_traffic(
     """Weekly traffic sums per goods; a re-sent (goods, day) row is dropped however late.
 
     De-duplication keeps one key per goods and day in the state store (use
-    the RocksDB provider for large feeds); the weekly sums are an ordinary
+    the RocksDB provider of ``RECOMMENDED_CONF``); the weekly sums are an ordinary
     streaming aggregate in update mode.
     """
     stream = feed_stream(spark, landing_dir, TRAFFIC).select(*TRAFFIC_COLUMNS)

@@ -11,6 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from demandlens.session import RECOMMENDED_CONF
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -22,8 +24,11 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="demandlens-tests-")
+    builder = SparkSession.builder
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
     session = (
-        SparkSession.builder.master("local[4]")
+        builder.master("local[4]")
         .appName("demandlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
