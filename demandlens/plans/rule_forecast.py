@@ -81,6 +81,7 @@ def backtest_rule_forecast(
     data_dir: str,
     settings: ForecastSettings = DEFAULT_SETTINGS,
     steps: Sequence[int] = BACKTEST_STEPS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Rule forecast replayed at anchors ``anchor - 7k`` and scored against actual units.
 
@@ -89,6 +90,10 @@ def backtest_rule_forecast(
     are gathered into one array in the per-SKU aggregate; every anchor is a
     shifted read of that array, and the error sums are a 40-group aggregate
     with map-side combining. There is no join per anchor.
+
+    ``by`` names catalog columns (for example ``cat_level1_id``) that split
+    every (k, j) row further; a SKU without a catalog row, or with a NULL
+    value, falls in the NULL group.
     """
     targets, sales, sku_goods, goods_info = (
         read_table(spark, data_dir, n) for n in (TARGETS, SALES, MAPPING, CATALOG)
@@ -102,12 +107,13 @@ def backtest_rule_forecast(
             *[F.sum(F.when(F.col("own_week") == w, F.col("goods_num")).otherwise(0)) for w in range(span)]
         ).alias("s"),
     )
-    attrs = goods_info.select("goods_id", "goods_season")
+    by = list(by)
+    attrs = goods_info.select("goods_id", "goods_season", *by)
     rows = (
         target_catalog_goods(targets, sku_goods, goods_info)
         .join(per_sku, "sku_id", "left")
         .join(attrs, "goods_id", "left")
-        .select("sku_id", "oldest_week", "s", season_factor("goods_season", settings).alias("factor"))
+        .select("sku_id", *by, "oldest_week", "s", season_factor("goods_season", settings).alias("factor"))
     )
     coefs, det = level_coefficients(n, 0, tuple(settings.score_level_weights))
     k = F.col("k")
@@ -119,23 +125,25 @@ def backtest_rule_forecast(
             num = term if num is None else num + term
     level = num.cast("double") / F.lit(float(settings.level_divisor * det))
     y = F.when(F.col("oldest_week") >= k, level * F.col("factor"))
-    scored = by_anchor.select("k", y.alias("y"), "s").where(F.col("y").isNotNull())
+    scored = by_anchor.select(*by, "k", y.alias("y"), "s").where(F.col("y").isNotNull())
     horizon = F.array(
         *[F.struct(F.lit(j).alias("j"), F.lit(m).alias("m")) for j, m in enumerate(settings.horizon, start=1)]
     )
-    per_week = scored.select("k", "y", "s", F.inline(horizon)).select(
+    per_week = scored.select(*by, "k", "y", "s", F.inline(horizon)).select(
+        *by,
         "k",
         "j",
         (F.col("y") * F.col("m")).alias("forecast"),
         F.get(F.col("s"), F.col("k") - F.col("j")).alias("actual"),
     )
-    g = per_week.groupBy("k", "j").agg(
+    g = per_week.groupBy(*by, "k", "j").agg(
         F.count(F.lit(1)).alias("skus"),
         F.sum("forecast").alias("forecast"),
         F.sum("actual").cast("bigint").alias("actual"),
         F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("abs_error"),
     )
     return g.select(
+        *by,
         F.col("k").cast("int").alias("k"),
         F.col("j").cast("int").alias("j"),
         F.date_sub(F.lit(settings.anchor), F.col("k") * 7).alias("anchor"),
@@ -147,6 +155,13 @@ def backtest_rule_forecast(
     )
 
 
+def backtest_rule_forecast_by_category(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The rule back-test split by top-level category, to show where the rule fails."""
+    return backtest_rule_forecast(spark, data_dir, settings, BACKTEST_STEPS, by=("cat_level1_id",))
+
+
 # Reference SQL (DuckDB).
 
 _SEASON_SQL = "CASE WHEN goods_season = 4 THEN 0.5 WHEN goods_season IN (1, 2, 3) THEN 0.9 ELSE 1.0 END"
@@ -181,8 +196,10 @@ FORECAST_BY_GOODS_SQL = _rollup_sql("goods_id")
 FORECAST_BY_BRAND_SQL = _rollup_sql("brand_id")
 
 
-def _backtest_sql() -> str:
+def _backtest_sql(by: tuple[str, ...] = ()) -> str:
     settings = DEFAULT_SETTINGS
+    keys = "".join(f"{c}, " for c in by)
+    goods_keys = "".join(f"g.{c}, " for c in by)
     coefs, det = level_coefficients(15, 0, tuple(settings.score_level_weights))
     span = max(BACKTEST_STEPS) + 15
     level_by_k = " ".join(
@@ -198,7 +215,7 @@ def _backtest_sql() -> str:
     return f"""WITH {COUNTED_SALES_CTE}, {sales_pivot_cte(span)}, {TARGET_GOODS_CTE},
 oldest AS (SELECT sku_id, max(own_week) AS oldest_week FROM counted GROUP BY sku_id),
 base AS (
-  SELECT tg.sku_id, o.oldest_week, {_SEASON_SQL} AS factor, {", ".join(f"p.sales_{w}" for w in range(span))}
+  SELECT tg.sku_id, {goods_keys}o.oldest_week, {_SEASON_SQL} AS factor, {", ".join(f"p.sales_{w}" for w in range(span))}
   FROM target_goods tg LEFT JOIN sales_pivot p ON tg.sku_id = p.sku_id
   LEFT JOIN oldest o ON tg.sku_id = o.sku_id LEFT JOIN goodsinfo g ON tg.goods_id = g.goods_id
 ),
@@ -208,18 +225,19 @@ lv AS (
   FROM base b, ks
 ),
 pw AS (
-  SELECT lv.k, h.j, lv.y * h.m AS forecast,
+  SELECT {keys}lv.k, h.j, lv.y * h.m AS forecast,
          CASE lv.k - h.j {actual_by} END AS actual
   FROM lv, (VALUES {mults}) h(j, m) WHERE lv.y IS NOT NULL
 )
-SELECT CAST(k AS INTEGER) AS k, CAST(j AS INTEGER) AS j, CAST(DATE '{settings.anchor}' - CAST(7 * k AS INTEGER) AS DATE) AS anchor,
+SELECT {keys}CAST(k AS INTEGER) AS k, CAST(j AS INTEGER) AS j, CAST(DATE '{settings.anchor}' - CAST(7 * k AS INTEGER) AS DATE) AS anchor,
        count(*) AS skus, sum(forecast) AS forecast, CAST(sum(actual) AS BIGINT) AS actual,
        sum(abs(forecast - actual)) AS abs_error,
        CASE WHEN sum(actual) <> 0 THEN sum(abs(forecast - actual)) / sum(actual) END AS wape
-FROM pw GROUP BY k, j"""
+FROM pw GROUP BY {keys}k, j"""
 
 
 BACKTEST_RULE_FORECAST_SQL = _backtest_sql()
+BACKTEST_RULE_FORECAST_BY_CATEGORY_SQL = _backtest_sql(("cat_level1_id",))
 
 __all__ = [
     "level_rows",
@@ -228,4 +246,5 @@ __all__ = [
     "forecast_by_goods",
     "forecast_by_brand",
     "backtest_rule_forecast",
+    "backtest_rule_forecast_by_category",
 ]
