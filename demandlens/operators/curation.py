@@ -4,7 +4,7 @@ The table is kept as versioned folders partitioned by sales month, plus a
 small manifest that names, for every month, the version folder holding its
 current rows. A merge reads only the months its incoming rows touch
 (partition pruning), resolves each key to its latest ``load_time``, writes
-those months into a new version folder and then replaces the manifest in one
+those months into a new version folder and then records a new manifest in one
 atomic rename. Untouched months are never rewritten, readers always see a
 complete version, and a merge that dies before the rename leaves the table
 as it was. Merging the same rows again yields the same rows, so replaying a
@@ -17,6 +17,7 @@ number of versions survives incremental loads without double counting.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ class CuratedSales:
 
     def _month_paths(self, manifest: dict, months=None) -> list[str]:
         chosen = manifest["months"] if months is None else {m: manifest["months"][m] for m in months if m in manifest["months"]}
-        return [f"{self.root}/v={v:06d}/data_month={m}" for m, v in sorted(chosen.items())]
+        return [f"{self.root}/{v}/data_month={m}" for m, v in sorted(chosen.items())]
 
     def _read_paths(self, paths: list[str]) -> DataFrame | None:
         if not paths:
@@ -92,11 +93,13 @@ class CuratedSales:
             rows = current.select(*incoming.columns).unionByName(rows)
         merged = latest_per_key(rows).withColumn("data_month", month)
         version = manifest["version"] + 1
-        target = f"{self.root}/v={version:06d}"
-        merged.repartition("data_month", "sku_id").write.mode("overwrite").partitionBy("data_month").parquet(target)
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
+        merged.repartition("data_month", "sku_id").write.mode("errorifexists").partitionBy("data_month").parquet(
+            f"{self.root}/{folder}"
+        )
         months = dict(manifest["months"])
         for m in touched:
-            months[m] = version
+            months[m] = folder
         write_marker(self.spark, self.manifest_path, json.dumps({"version": version, "months": months}))
         return version
 

@@ -12,7 +12,7 @@ from demandlens.operators.curation import CURRENT_COLUMNS, CuratedSales, incomin
 from demandlens.operators.validation import SALES_FIELDS, TRAFFIC_FIELDS, tag_sales_records, tag_traffic_rows
 from demandlens.plans.sql_fragments import compact_date_sql, price_sql
 from demandlens.session import new_work_dir, read_marker, write_marker
-from demandlens.sources.sinks import read_staged
+from demandlens.sources.sinks import read_staged, write_table
 from demandlens.sources.tables import MAPPING, SALES, TRAFFIC, read_table
 
 
@@ -108,9 +108,13 @@ FROM r GROUP BY sku_id, data_date"""
 
 
 def _split_write(tagged: DataFrame, root: str) -> None:
-    """One pass writes both outcomes: ``table=curated`` and ``table=quarantine``."""
+    """One pass writes both outcomes: partitions ``table=curated`` and ``table=quarantine``."""
     out = tagged.withColumn("table", F.when(F.col("reason").isNull(), "curated").otherwise("quarantine"))
-    out.write.mode("overwrite").partitionBy("table").parquet(root)
+    write_table(out, root, partition_by=("table",))
+
+
+def _quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return read_staged(spark, root).where(F.col("table") == "quarantine")
 
 
 def validate_sales_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -118,7 +122,7 @@ def validate_sales_feed(spark: SparkSession, data_dir: str, work_dir: str | None
     root = work_dir or new_work_dir(spark, "checked-sales")
     tagged = tag_sales_records(read_table(spark, data_dir, SALES), read_table(spark, data_dir, MAPPING))
     _split_write(tagged, root)
-    return read_staged(spark, f"{root}/table=quarantine").select(*SALES_FIELDS, "reason")
+    return _quarantine(spark, root).select(*SALES_FIELDS, "reason")
 
 
 def _bad_price_sql(col: str) -> str:
@@ -139,7 +143,7 @@ def validate_traffic_feed(spark: SparkSession, data_dir: str, work_dir: str | No
     root = work_dir or new_work_dir(spark, "checked-traffic")
     tagged = tag_traffic_rows(read_table(spark, data_dir, TRAFFIC), read_table(spark, data_dir, MAPPING))
     _split_write(tagged, root)
-    return read_staged(spark, f"{root}/table=quarantine").select(*TRAFFIC_FIELDS, "reason")
+    return _quarantine(spark, root).select(*TRAFFIC_FIELDS, "reason")
 
 
 VALIDATE_TRAFFIC_FEED_SQL = f"""WITH r AS (SELECT DISTINCT * FROM goodsdaily),

@@ -25,7 +25,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -66,26 +65,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a temporary name, then rename."""
-    fs, jpath = hadoop_fs(spark, path)
+    """Record a new value of a small text marker; the previous values stay.
+
+    A marker is a folder of numbered files. The value is written under a
+    temporary name and then renamed to the next number, so a reader sees
+    either the old or the new value, and nothing is ever deleted.
+    """
+    fs, jdir = hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp-" + uuid.uuid4().hex[:8])
-    out = fs.create(tmp, True)
+    numbers = [int(n.split(".")[0]) for n in list_names(spark, path) if n.endswith(".txt")]
+    nxt = max(numbers, default=0) + 1
+    tmp = jvm.org.apache.hadoop.fs.Path(jdir, "_tmp-" + uuid.uuid4().hex[:12])
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(jdir, f"{nxt:012d}.txt")):
+        raise RuntimeError(f"marker {path} was updated concurrently")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
+    """The newest value of a marker, or None when it was never written."""
+    names = sorted(n for n in list_names(spark, path) if n.endswith(".txt"))
+    if not names:
         return None
+    fs, _ = hadoop_fs(spark, f"{path.rstrip('/')}/{names[-1]}")
     jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{names[-1]}"))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         lines = []

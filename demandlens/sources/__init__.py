@@ -8,6 +8,7 @@ from demandlens.sources.tables import (
     read_csv_table,
 )
 from demandlens.sources.sinks import (
+    committed_path,
     write_table,
     read_staged,
     export_forecast_csv,
@@ -20,6 +21,7 @@ __all__ = [
     "read_table",
     "read_inputs",
     "read_csv_table",
+    "committed_path",
     "write_table",
     "read_staged",
     "export_forecast_csv",

@@ -1,37 +1,64 @@
-"""Writers of staged and output tables.
+"""Writers of staged and output tables, with a commit marker instead of overwrites.
 
-Staged tables are Parquet, written with ``mode('overwrite')`` so a rerun
-replaces a half-written folder; Spark's ``_SUCCESS`` file marks a table
-whose write committed, which is what a resumed job checks.
+Every write of a table goes to a new folder ``<path>/run-<id>`` that no
+other write uses; when the write has finished, the marker
+``<path>/_committed`` is set to that folder's name. Readers read only the
+committed folder, so a write that died half-way is never seen, a resumed
+job skips exactly the steps that committed, and nothing that an earlier
+run wrote is deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlens.session import path_exists
+from demandlens.session import read_marker, write_marker
+
+FORECAST_COLUMNS = ("sku_id", "week1", "week2", "week3", "week4", "week5")
+
+
+def new_run_path(path: str) -> str:
+    return f"{path.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+
+
+def commit(spark: SparkSession, path: str, run_path: str) -> None:
+    write_marker(spark, f"{path.rstrip('/')}/_committed", run_path.rstrip("/").rsplit("/", 1)[-1])
+
+
+def committed_path(spark: SparkSession, path: str) -> str | None:
+    name = read_marker(spark, f"{path.rstrip('/')}/_committed")
+    return f"{path.rstrip('/')}/{name.strip()}" if name else None
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    return committed_path(spark, path) is not None
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    writer = df.write.mode("overwrite")
+    """Write Parquet to a new run folder of ``path`` and commit it."""
+    run = new_run_path(path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(run)
+    commit(df.sparkSession, path, run)
     return path
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The committed Parquet table at ``path``."""
+    run = committed_path(spark, path)
+    if run is None:
+        raise FileNotFoundError(f"no committed table at {path}")
+    return spark.read.parquet(run)
 
 
 def export_forecast_csv(forecast: DataFrame, path: str) -> str:
-    """Write ``sku_id, week1..week5`` as headed CSV files in one folder."""
-    cols = ["sku_id", "week1", "week2", "week3", "week4", "week5"]
-    forecast.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    """Write ``sku_id, week1..week5`` as headed CSV files in a new run folder and commit it."""
+    run = new_run_path(path)
+    forecast.select(*FORECAST_COLUMNS).write.mode("errorifexists").option("header", True).csv(run)
+    commit(forecast.sparkSession, path, run)
     return path

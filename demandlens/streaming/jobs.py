@@ -8,6 +8,8 @@ function reads the job's output folder back as the current table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,15 +42,31 @@ def feed_stream(spark: SparkSession, landing_dir: str, table: str, max_files: in
     return reader.parquet(landing_dir)
 
 
+def _attempt_path(out_dir: str, batch_id: int) -> str:
+    """A folder of its own for one attempt at one micro-batch."""
+    return f"{out_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+
+
 def _batch_writer(out_dir: str):
-    """foreachBatch sink: the batch's rows replace ``<out_dir>/batch_id=<n>``."""
+    """foreachBatch sink: each attempt at batch n writes ``<out_dir>/batch_id=<n>/attempt=<id>``.
+
+    A batch replayed after a failure writes the same rows again under a new
+    attempt; readers keep one attempt per batch (``one_attempt``), so the
+    output counts every batch once and no earlier attempt is overwritten.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(_attempt_path(out_dir, batch_id))
 
     return write
 
 
+def one_attempt(rows: DataFrame) -> DataFrame:
+    """Rows of one attempt per batch (the smallest attempt id), without the attempt column."""
+    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def _start(rows: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "update") -> StreamingQuery:
     return (
         rows.writeStream.outputMode(mode)
@@ -60,7 +78,7 @@ def _start(rows: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "upda
 
 def latest_updates(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The last emitted row of every key across all micro-batch outputs."""
-    rows = spark.read.parquet(out_dir)
+    rows = one_attempt(spark.read.parquet(out_dir))
     cols = [c for c in rows.columns if c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
     return latest.select("r.*")
@@ -186,11 +204,11 @@ def start_sales_quarantine(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-                f"{out_dir}/curated/batch_id={batch_id}"
+            batch.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(
+                _attempt_path(f"{out_dir}/curated", batch_id)
             )
-            batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-                f"{out_dir}/quarantine/batch_id={batch_id}"
+            batch.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(
+                _attempt_path(f"{out_dir}/quarantine", batch_id)
             )
         finally:
             batch.unpersist()
@@ -204,7 +222,7 @@ def start_sales_quarantine(
 
 
 def quarantine_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine").select(*SALES_FIELDS, "reason")
+    return one_attempt(spark.read.parquet(f"{out_dir}/quarantine")).select(*SALES_FIELDS, "reason")
 
 
 # Upsert ----------------------------------------------------------------------

@@ -12,6 +12,7 @@ from demandlens.config import CORRECTED_SETTINGS, DEFAULT_SETTINGS
 from demandlens.plans import demand_model as M
 from demandlens.plans.sql_fragments import COUNTED_SALES_CTE
 from demandlens.session import new_work_dir
+from demandlens.sources.sinks import committed_path
 from tests.oracle import duck
 
 
@@ -34,11 +35,16 @@ def test_one_row_per_target_and_fixed_ratios(spark, small_dir, job_dir):
 
 
 def test_rerun_resumes_from_committed_steps(spark, small_dir, job_dir):
-    stamp = os.path.getmtime(os.path.join(job_dir, "model", "metadata", "_SUCCESS"))
-    csv_stamp = os.path.getmtime(os.path.join(job_dir, "forecast_csv", "_SUCCESS"))
+    steps = ("staged_sales", "staged_traffic", "sku_table", "model", "feature_importance", "forecast_csv")
+    before = {s: committed_path(spark, os.path.join(job_dir, s)) for s in steps}
+    assert all(before.values())
     M.run_forecast_job(spark, small_dir, job_dir)
-    assert os.path.getmtime(os.path.join(job_dir, "model", "metadata", "_SUCCESS")) == stamp
-    assert os.path.getmtime(os.path.join(job_dir, "forecast_csv", "_SUCCESS")) == csv_stamp
+    after = {s: committed_path(spark, os.path.join(job_dir, s)) for s in steps}
+    assert after == before
+    # Nothing was written again: each step still holds only its one run folder.
+    for s in steps:
+        runs = [n for n in os.listdir(os.path.join(job_dir, s)) if n.startswith("run-")]
+        assert len(runs) == 1, s
 
 
 def test_resume_after_a_stop_between_steps(spark, small_dir, job_dir):
@@ -46,7 +52,8 @@ def test_resume_after_a_stop_between_steps(spark, small_dir, job_dir):
     paths = M.JobPaths(path)
     M.prepare(spark, small_dir, paths)
     # A stop after preparation: the staged tables are committed, nothing else.
-    assert not os.path.exists(os.path.join(path, "model"))
+    assert committed_path(spark, os.path.join(path, "staged_sales"))
+    assert committed_path(spark, os.path.join(path, "model")) is None
     resumed = M.demand_forecast(spark, small_dir, path).orderBy("sku_id").toPandas()
     whole = M.demand_forecast(spark, small_dir, job_dir).orderBy("sku_id").toPandas()
     assert (resumed["sku_id"].values == whole["sku_id"].values).all()
