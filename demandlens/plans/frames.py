@@ -200,7 +200,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) of the jobs above.
+# Checking SQL (DuckDB) of the jobs above.
 
 
 _FRAMES_SQL = "(VALUES ('score'), ('train')) AS f(frame)"

@@ -162,7 +162,7 @@ def backtest_rule_forecast_by_category(
     return backtest_rule_forecast(spark, data_dir, settings, BACKTEST_STEPS, by=("cat_level1_id",))
 
 
-# Reference SQL (DuckDB).
+# Checking SQL (DuckDB): the same results stated in SQL.
 
 _SEASON_SQL = "CASE WHEN goods_season = 4 THEN 0.5 WHEN goods_season IN (1, 2, 3) THEN 0.9 ELSE 1.0 END"
 

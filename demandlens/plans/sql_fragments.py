@@ -1,4 +1,4 @@
-"""SQL building blocks of the reference queries that check the jobs.
+"""SQL building blocks of the DuckDB queries that state what the jobs return.
 
 Each job that SQL can state has a ``*_SQL`` constant beside it, written for
 DuckDB over the five raw tables registered as views under their own names.

@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as the SQL run in DuckDB.
+"""Each job with checking SQL gives the same rows as that SQL run in DuckDB.
 
 Jobs are found by name: a function ``name`` beside a constant ``NAME_SQL``
 in the plans modules. Runs on the smallest scale and on the odd-rows copy
