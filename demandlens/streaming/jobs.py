@@ -42,28 +42,41 @@ def feed_stream(spark: SparkSession, landing_dir: str, table: str, max_files: in
     return reader.parquet(landing_dir)
 
 
-def _attempt_path(out_dir: str, batch_id: int) -> str:
-    """A folder of its own for one attempt at one micro-batch."""
-    return f"{out_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+def _new_attempt() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def _write_attempt(batch: DataFrame, out_dir: str, batch_id: int, attempt: str) -> None:
+    """Write one attempt at a batch, then record it in ``<out_dir>/_commits``.
+
+    The record is written only after the data write has committed, so an
+    attempt that died half-way is never read.
+    """
+    batch.write.mode("errorifexists").parquet(f"{out_dir}/batch_id={batch_id}/attempt={attempt}")
+    spark = batch.sparkSession
+    record = spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").coalesce(1)
+    record.write.mode("errorifexists").parquet(f"{out_dir}/_commits/{batch_id}-{attempt}")
 
 
 def _batch_writer(out_dir: str):
     """foreachBatch sink: each attempt at batch n writes ``<out_dir>/batch_id=<n>/attempt=<id>``.
 
     A batch replayed after a failure writes the same rows again under a new
-    attempt; readers keep one attempt per batch (``one_attempt``), so the
-    output counts every batch once and no earlier attempt is overwritten.
+    attempt; readers keep one committed attempt per batch (``committed_rows``),
+    so the output counts every batch once and no earlier attempt is overwritten.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(_attempt_path(out_dir, batch_id))
+        _write_attempt(batch, out_dir, batch_id, _new_attempt())
 
     return write
 
 
-def one_attempt(rows: DataFrame) -> DataFrame:
-    """Rows of one attempt per batch (the smallest attempt id), without the attempt column."""
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+def committed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows of one committed attempt per batch (the smallest id), with ``batch_id``."""
+    rows = spark.read.parquet(out_dir)
+    commits = spark.read.parquet(f"{out_dir}/_commits/*")
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
@@ -78,7 +91,7 @@ def _start(rows: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "upda
 
 def latest_updates(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The last emitted row of every key across all micro-batch outputs."""
-    rows = one_attempt(spark.read.parquet(out_dir))
+    rows = committed_rows(spark, out_dir)
     cols = [c for c in rows.columns if c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
     return latest.select("r.*")
@@ -202,14 +215,11 @@ def start_sales_quarantine(
     tagged = unique.join(known_skus(sku_goods), "sku_id", "left").select(*SALES_FIELDS, sales_reason().alias("reason"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = _new_attempt()
         batch.persist()
         try:
-            batch.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(
-                _attempt_path(f"{out_dir}/curated", batch_id)
-            )
-            batch.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(
-                _attempt_path(f"{out_dir}/quarantine", batch_id)
-            )
+            _write_attempt(batch.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/curated", batch_id, attempt)
+            _write_attempt(batch.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id, attempt)
         finally:
             batch.unpersist()
 
@@ -222,7 +232,7 @@ def start_sales_quarantine(
 
 
 def quarantine_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    return one_attempt(spark.read.parquet(f"{out_dir}/quarantine")).select(*SALES_FIELDS, "reason")
+    return committed_rows(spark, f"{out_dir}/quarantine").select(*SALES_FIELDS, "reason")
 
 
 # Upsert ----------------------------------------------------------------------

@@ -85,3 +85,17 @@ def test_weekly_units_and_upsert_survive_a_restart(spark):
     assert ("SK2", "2017-11-31") not in current
     assert current[("sk1 ", "2018-03-12")]["goods_num"] == 4
     assert len(current) == len({(r[1], r[0]) for r in FIRST + SECOND if r[0] != 20171131})
+
+
+def test_uncommitted_attempts_are_not_read(spark):
+    out = new_work_dir(spark, "attempts-test")
+    rows = spark.createDataFrame([("SK1", 0, 5)], "sku_id string, own_week int, goods_num bigint")
+    J._write_attempt(rows, out, 0, "b-committed")
+    # Made-up leftover of an attempt that died before its commit record was written.
+    spark.createDataFrame([("SK1", 0, 999)], "sku_id string, own_week int, goods_num bigint").write.parquet(
+        f"{out}/batch_id=0/attempt=a-unfinished"
+    )
+    # A replay of the same batch that did commit: same rows, second attempt.
+    J._write_attempt(rows, out, 0, "c-replayed")
+    got = [tuple(r) for r in J.weekly_sku_sales_state(spark, out).select("sku_id", "own_week", "goods_num").collect()]
+    assert got == [("SK1", 0, 5)]
