@@ -98,6 +98,38 @@ def open_date_conflicts(daily: DataFrame) -> DataFrame:
     return g.where(F.col("n_dates") >= 2)
 
 
+def listing_age_report(daily: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per goods: listing date, age at both age dates, and rows that imply another date.
+
+    The listing date is chosen as in ``goods_open_date``; every distinct row
+    with ``onsale_days`` implies a date ``data_date - onsale_days``, and the
+    report counts the rows whose implied date differs and the largest gap.
+    The listing date, the join back and the counts all group by
+    ``goods_id``, so they share the one de-duplication shuffle.
+    """
+    rows = (
+        distinct_traffic(daily)
+        .where(F.col("onsale_days").isNotNull())
+        .withColumn("implied", F.date_sub(F.col("data_date"), F.col("onsale_days")))
+    )
+    first = rows.groupBy("goods_id").agg(F.min(F.struct("data_date", "onsale_days")).alias("f"))
+    opened = first.select("goods_id", F.date_sub(F.col("f.data_date"), F.col("f.onsale_days")).alias("open_date"))
+    g = rows.join(opened, "goods_id").groupBy("goods_id", "open_date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("implied") != F.col("open_date"), True)).alias("disagreeing_rows"),
+        F.max(F.abs(F.datediff(F.col("implied"), F.col("open_date")))).alias("max_gap_days"),
+    )
+    return g.select(
+        "goods_id",
+        "open_date",
+        F.datediff(F.lit(settings.train_age_date), F.col("open_date")).alias("age_at_train"),
+        F.datediff(F.lit(settings.score_age_date), F.col("open_date")).alias("age_at_score"),
+        "n_rows",
+        "disagreeing_rows",
+        "max_gap_days",
+    )
+
+
 def stage_target_traffic(
     daily: DataFrame, target_goods: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -166,6 +166,26 @@ g AS (SELECT r.goods_id, f.first_date, min(r.onsale_days) AS onsale_days FROM r
 SELECT goods_id, first_date, onsale_days, CAST(first_date - onsale_days AS DATE) AS open_date FROM g"""
 
 
+def goods_listing_age_report(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Listing date and age of each goods, and how many of its traffic rows disagree with it."""
+    return TR.listing_age_report(read_table(spark, data_dir, TRAFFIC), settings)
+
+
+GOODS_LISTING_AGE_REPORT_SQL = f"""WITH {TRAFFIC_CTE},
+r AS (SELECT goods_id, data_date, onsale_days, CAST(data_date - onsale_days AS DATE) AS implied
+      FROM traffic WHERE onsale_days IS NOT NULL),
+f AS (SELECT goods_id, CAST(data_date - onsale_days AS DATE) AS open_date FROM r
+      QUALIFY row_number() OVER (PARTITION BY goods_id ORDER BY data_date, onsale_days) = 1)
+SELECT r.goods_id, f.open_date,
+       CAST(DATE '{DEFAULT_SETTINGS.train_age_date}' - f.open_date AS INTEGER) AS age_at_train,
+       CAST(DATE '{DEFAULT_SETTINGS.score_age_date}' - f.open_date AS INTEGER) AS age_at_score,
+       count(*) AS n_rows, count(*) FILTER (WHERE r.implied <> f.open_date) AS disagreeing_rows,
+       CAST(max(abs(r.implied - f.open_date)) AS INTEGER) AS max_gap_days
+FROM r JOIN f ON r.goods_id = f.goods_id GROUP BY r.goods_id, f.open_date"""
+
+
 def open_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.open_date_conflicts(read_table(spark, data_dir, TRAFFIC))
 
