@@ -29,15 +29,20 @@ RECORD = ("goods_num", "goods_price", "orginal_shop_price")
 CURRENT_COLUMNS = ("sku_id", "data_date", "goods_num", "goods_price", "orginal_shop_price", "load_time")
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
-    """Resolve rows (already dated) to one record per key, with its seen load times."""
-    g = rows.groupBy("sku_id", "data_date").agg(
+def latest_per_key(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Resolve rows (already dated) to one record per key, with its seen load times.
+
+    ``carry`` names columns that depend only on the key (such as the sales
+    month); they join the grouping keys, so rows already partitioned by them
+    are grouped without another shuffle.
+    """
+    g = rows.groupBy("sku_id", "data_date", *carry).agg(
         F.max_by(F.struct(*RECORD), F.col("load_time")).alias("r"),
         F.max("load_time").alias("load_time"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("load_times")))).alias("load_times"),
     )
     return g.select(
-        "sku_id", "data_date", *[F.col(f"r.{c}").alias(c) for c in RECORD], "load_time", "load_times"
+        "sku_id", "data_date", *[F.col(f"r.{c}").alias(c) for c in RECORD], "load_time", "load_times", *carry
     )
 
 
@@ -91,12 +96,13 @@ class CuratedSales:
         rows = incoming
         if current is not None:
             rows = current.select(*incoming.columns).unionByName(rows)
-        merged = latest_per_key(rows).withColumn("data_month", month)
+        # One shuffle by (month, SKU) serves both the version pick and the
+        # month-partitioned write: each task writes few months' files.
+        clustered = rows.withColumn("data_month", month).repartition("data_month", "sku_id")
+        merged = latest_per_key(clustered, carry=("data_month",))
         version = manifest["version"] + 1
         folder = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
-        merged.repartition("data_month", "sku_id").write.mode("errorifexists").partitionBy("data_month").parquet(
-            f"{self.root}/{folder}"
-        )
+        merged.write.mode("errorifexists").partitionBy("data_month").parquet(f"{self.root}/{folder}")
         months = dict(manifest["months"])
         for m in touched:
             months[m] = folder
