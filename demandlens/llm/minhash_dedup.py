@@ -8,8 +8,8 @@ The steps, each a Spark stage over all documents:
 3. Representatives that share a band are candidates. Every one is compared
    with the leader of its bucket, then, where a bucket still holds several
    components, across components. No bucket is expanded into all its pairs.
-4. A candidate pair must have similar signatures, and then enough common
-   shingles in the two full sets.
+4. A candidate pair must have similar signatures and odd sketches, and then
+   enough common shingles in the two full sets.
 5. Alternating large-star and small-star passes turn links into components.
 
 With 40 bands of 6 minima, a pair at similarity 0.8 shares no band with a
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -34,6 +34,7 @@ BANDS, ROWS = 40, 6
 # Two sets at similarity 0.8 differ in a tenth of the 240 signature bits, 24
 # on average with a deviation of 4.6; 60 differing bits are 7 deviations off.
 MAX_DIFFERENT_BITS = 60
+ODD_BITS = 1024
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -87,6 +88,15 @@ def _signature_bits(least: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parities of the number of shingles that fall on each of 1,024 bits.
+
+    Common shingles cancel out when two sketches are compared, so they differ
+    in at most as many bits as there are shingles in only one of the sets.
+    """
+    return np.packbits(np.bincount((shingles & np.uint64(ODD_BITS - 1)).astype(np.int64), minlength=ODD_BITS) % 2 == 1).view(np.int64)
+
+
 def _features(words_per_shingle: int):
     """A ``mapInArrow`` function from (id, text) to set size, set key, bands and signature."""
 
@@ -115,14 +125,14 @@ def _features(words_per_shingle: int):
 
 
 def _full_sets(words_per_shingle: int):
-    """A ``mapInArrow`` function from (id, text, bits) to the full set as bytes."""
+    """A ``mapInArrow`` function from (id, text, bits) to the full set and its odd sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py(), words_per_shingle) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, sets), pa.int64()), batch.column(2), pa.array((s.tobytes() for s in sets), pa.binary())],
-                names=["id", "n", "bits", "shingles"],
+                [batch.column(0), pa.array(map(len, sets), pa.int64()), batch.column(2), *(pa.array(x, pa.list_(pa.int64())) for x in (map(odd_sketch, sets), (s.view(np.int64) for s in sets)))],
+                names=["id", "n", "bits", "odd", "shingles"],
             )
 
     return run
@@ -144,7 +154,7 @@ def _similar(percent: int):
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (left, right))
+                a, b = (x.values.to_numpy().view(np.uint64) for x in (left, right))
                 both = common_shingles(a, b)
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -152,17 +162,27 @@ def _similar(percent: int):
     return run
 
 
-def _different_bits(a: str, b: str):
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(4)), F.lit(0))
+def _different_bits(name: str, longs: int) -> Column:
+    return sum((F.bit_count(F.col(f"{name}_a")[i].bitwiseXOR(F.col(f"{name}_b")[i])) for i in range(longs)), F.lit(0))
+
+
+def _likely(percent: int) -> Column:
+    """Whether the signatures of a and b are similar and their odd sketches allow enough similarity.
+
+    Sets of sizes n_a and n_b with d elements in only one of them have the
+    similarity (n_a + n_b - d) / (n_a + n_b + d), and their odd sketches never
+    differ in more than d bits.
+    """
+    possible = (100 + percent) * _different_bits("odd", ODD_BITS // 64) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return possible & (_different_bits("bits", 4) <= MAX_DIFFERENT_BITS)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose signatures and full sets are similar enough."""
-    left, right = (sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}"), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    likely = pairs.join(left, "a").join(right, "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    likely = likely.where(_different_bits("bits_a", "bits_b") <= MAX_DIFFERENT_BITS)
+    left, right = (sets.select(F.col("id").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("n", "bits", "odd", "shingles"))) for i in "ab")
+    likely = pairs.join(left, "a").join(right, "b").where(_likely(percent))
     schema = T.StructType([pairs.schema["a"], pairs.schema["b"]])
-    return likely.select("a", "b", "set_a", "set_b").mapInArrow(_similar(percent), schema)
+    return likely.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar(percent), schema)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -189,13 +209,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     members = shared.select("id").distinct()
     bits = features.select("id", "bits").join(members, "id", "left_semi")
-    sets_schema = T.StructType([T.StructField("id", id_type), T.StructField("n", T.LongType()), T.StructField("bits", T.ArrayType(T.LongType())), T.StructField("shingles", T.BinaryType())])
+    sets_schema = T.StructType([T.StructField("id", id_type), T.StructField("n", T.LongType()), T.StructField("bits", T.ArrayType(T.LongType())), T.StructField("odd", T.ArrayType(T.LongType())), T.StructField("shingles", T.ArrayType(T.LongType()))])
     sets = stage(texts.join(bits, "id").select("id", "text", "bits").mapInArrow(_full_sets(words_per_shingle), sets_schema), "sets")
 
     starred = shared.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     links = stage(copies.union(_confirmed(starred, sets, percent)), "confirmed")
     found = connected_components(links)
-    across = _across_components(shared, found, sets, percent)
+    across = stage(_across_components(shared, found, sets, percent), "across")
     found = connected_components(found.union(_confirmed(across, sets, percent)))
     return features.select("id", "n_shingles").join(found, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
@@ -204,9 +224,8 @@ def _across_components(shared: DataFrame, found: DataFrame, sets: DataFrame, per
     """Candidate pairs of one bucket that lie in different components and were not compared yet."""
     placed = shared.join(found, "id", "left").select("band", "id", "leader", F.coalesce("component", "id").alias("component"))
     mixed = placed.where("id <> leader").groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rest = placed.where("id <> leader").join(mixed.select("band"), "band").join(sets.select("id", "n", "bits"), "id")
-    rest = stage(rest.select("band", "id", "component", "n", "bits"), "mixed")
-    one, two = (rest.select("band", F.col("id").alias(i), F.col("component").alias(f"component_{i}"), F.col("n").alias(f"n_{i}"), F.col("bits").alias(f"bits_{i}")) for i in "ab")
-    near = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (_different_bits("bits_a", "bits_b") <= MAX_DIFFERENT_BITS)
-    pairs = one.join(two.withColumnRenamed("band", "band_b"), (F.col("band") == F.col("band_b")) & (F.col("a") > F.col("b")) & (F.col("component_a") != F.col("component_b")) & near)
+    rest = placed.where("id <> leader").join(mixed.select("band"), "band").join(sets.drop("shingles"), "id")
+    rest = stage(rest.select("band", "id", "component", "n", "bits", "odd"), "mixed")
+    one, two = (rest.select(F.col("band").alias(f"band_{i}"), F.col("id").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("component", "n", "bits", "odd"))) for i in "ab")
+    pairs = one.join(two, (F.col("band_a") == F.col("band_b")) & (F.col("a") > F.col("b")) & (F.col("component_a") != F.col("component_b")) & _likely(percent))
     return pairs.select("a", "b").distinct()
