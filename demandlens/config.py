@@ -45,6 +45,8 @@ class ForecastSettings:
     max_depth: int = 3
     step_size: float = 0.1
     max_bins: int = 32
+    # Partitions of the cached training set, at any size; raise it with the cluster.
+    training_partitions: int = 8
     # Value that stands in for a missing feature when the model vector is built.
     missing_value: float = -1.0e9
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.operators.sales import dated_sales
-from demandlens.session import path_exists, read_marker, write_marker
+from demandlens.session import marker_number, path_exists, read_marker, write_marker
 
 RECORD = ("goods_num", "goods_price", "orginal_shop_price")
 CURRENT_COLUMNS = ("sku_id", "data_date", "goods_num", "goods_price", "orginal_shop_price", "load_time")
@@ -86,7 +86,11 @@ class CuratedSales:
         return df.select(*CURRENT_COLUMNS, F.size("load_times").cast("bigint").alias("versions"))
 
     def merge(self, incoming: DataFrame) -> int:
-        """Merge curated-shaped rows; returns the new version number (unchanged if empty)."""
+        """Merge curated-shaped rows; returns the new version number (unchanged if empty).
+
+        Fails if another merge has recorded a version in the meantime.
+        """
+        base = marker_number(self.spark, self.manifest_path)
         manifest = self.manifest()
         month = F.date_format("data_date", "yyyy-MM")
         touched = [r[0] for r in incoming.select(month.alias("m")).distinct().collect()]
@@ -106,7 +110,7 @@ class CuratedSales:
         months = dict(manifest["months"])
         for m in touched:
             months[m] = folder
-        write_marker(self.spark, self.manifest_path, json.dumps({"version": version, "months": months}))
+        write_marker(self.spark, self.manifest_path, json.dumps({"version": version, "months": months}), after=base)
         return version
 
     def exists(self) -> bool:

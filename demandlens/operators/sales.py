@@ -45,19 +45,21 @@ def counted_sales(
 
     Output: sku_id, data_date DATE, own_week INT, load_time, and the ``keep``
     columns of the winning record. Only the requested columns are carried
-    through the shuffle.
+    through the shuffle. Each is picked by itself, which Spark can hash
+    instead of sort when all are numbers; records of one SKU and day with
+    equal load times are copies.
     """
     dated = dated_sales(sales).repartition("sku_id")
     latest = dated.groupBy("sku_id", "data_date").agg(
-        F.max_by(F.struct(*[F.col(c) for c in keep]), F.col("load_time")).alias("v"),
         F.max("load_time").alias("load_time"),
+        *[F.max_by(c, "load_time").alias(c) for c in keep],
     )
     out = latest.select(
         "sku_id",
         "data_date",
         week_index("data_date", settings.anchor).alias("own_week"),
         "load_time",
-        *[F.col(f"v.{c}").alias(c) for c in keep],
+        *keep,
     )
     if null_units_as_zero and "goods_num" in keep:
         out = out.withColumn("goods_num", F.coalesce(F.col("goods_num"), F.lit(0).cast("bigint")))

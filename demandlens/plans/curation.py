@@ -55,47 +55,35 @@ def _in_slice(lo, hi):
     return (F.col("load_time") > F.lit(lo)) & (F.col("load_time") <= F.lit(hi))
 
 
+_DAY_MICROS = 86_400_000_000
+
+
 def resume_sales_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    step_days: int = 28,
-    max_batches: int | None = None,
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, step_days: int = 28
 ) -> DataFrame:
-    """Load the feed in load-time order, ``step_days`` of arrivals per batch.
+    """Load what is new in the feed, ``step_days`` days of arrivals per batch.
 
-    After each batch is merged into the curated table, the batch's upper
-    bound is committed to a progress file. A restart reads that file and
-    continues with the next batch; a batch merged but not yet committed is
-    merged again, which the idempotent merge absorbs. ``max_batches`` stops
-    early, as a stopped job would.
+    A progress file holds how many records of each arrival day (UTC) have been
+    merged into the curated table. Every start counts the feed again and merges
+    the days whose count has changed, so files that land later are loaded,
+    whatever their load times. A day merged twice, or merged but not yet
+    recorded when the job stopped, changes nothing: the merge is idempotent.
     """
     root = (work_dir or new_work_dir(spark, "sales-ingest")).rstrip("/")
     progress_path = f"{root}/_progress.json"
     table = CuratedSales(spark, f"{root}/curated_sales")
     sales = read_table(spark, data_dir, SALES)
     text = read_marker(spark, progress_path)
-    state = json.loads(text) if text else None
-    if state is None:
-        lo, hi = sales.agg(F.min("load_time"), F.max("load_time")).first()
-        if lo is None:
-            return table.read().select(*CURRENT_COLUMNS)
-        state = {"start": (lo - dt.timedelta(microseconds=1)).isoformat(), "end": hi.isoformat(), "done": 0}
-        write_marker(spark, progress_path, json.dumps(state))
-    start = dt.datetime.fromisoformat(state["start"])
-    end = dt.datetime.fromisoformat(state["end"])
-    step = dt.timedelta(days=step_days)
-    ran = 0
-    k = state["done"]
-    while start + step * k < end:
-        if max_batches is not None and ran >= max_batches:
-            break
-        lo, hi = start + step * k, min(start + step * (k + 1), end)
-        table.merge(incoming_records(sales.where(_in_slice(lo, hi))))
-        k += 1
-        ran += 1
-        state["done"] = k
-        write_marker(spark, progress_path, json.dumps(state))
+    done = json.loads(text) if text else {}
+    day = F.floor(F.unix_micros("load_time") / _DAY_MICROS)
+    counts = {str(r["day"]): r["n"] for r in sales.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    pending = sorted(int(d) for d, n in counts.items() if done.get(d) != n)
+    for first in range(0, len(pending), step_days):
+        days = pending[first : first + step_days]
+        arrived = F.col("load_time").between(F.timestamp_micros(F.lit(days[0] * _DAY_MICROS)), F.timestamp_micros(F.lit((days[-1] + 1) * _DAY_MICROS)))
+        table.merge(incoming_records(sales.where(arrived & day.isin(days))))
+        done |= {str(d): counts[str(d)] for d in days}
+        write_marker(spark, progress_path, json.dumps(done))
     return table.read().select(*CURRENT_COLUMNS)
 
 

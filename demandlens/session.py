@@ -64,17 +64,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
+def marker_number(spark: SparkSession, path: str) -> int:
+    """How many values a marker has had; 0 when it was never written."""
+    return max((int(n.split(".")[0]) for n in list_names(spark, path) if n.endswith(".txt")), default=0)
+
+
+def write_marker(spark: SparkSession, path: str, text: str, after: int | None = None) -> None:
     """Record a new value of a small text marker; the previous values stay.
 
+    ``after`` is the number of the value that the new one was derived from;
+    the write fails if another value has been recorded since.
+
     A marker is a folder of numbered files. The value is written under a
     temporary name and then renamed to the next number, so a reader sees
     either the old or the new value, and nothing is ever deleted.
     """
     fs, jdir = hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
-    numbers = [int(n.split(".")[0]) for n in list_names(spark, path) if n.endswith(".txt")]
-    nxt = max(numbers, default=0) + 1
+    last = marker_number(spark, path)
+    if after is not None and last != after:
+        raise RuntimeError(f"marker {path} was updated concurrently")
+    nxt = last + 1
     tmp = jvm.org.apache.hadoop.fs.Path(jdir, "_tmp-" + uuid.uuid4().hex[:12])
     out = fs.create(tmp, False)
     try:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.session import read_marker, write_marker
 
+# Keep identifiers as they are: no trimming, and an empty text is not a missing one.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
 FORECAST_COLUMNS = ("sku_id", "week1", "week2", "week3", "week4", "week5")
 
 
@@ -59,6 +61,6 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
 def export_forecast_csv(forecast: DataFrame, path: str) -> str:
     """Write ``sku_id, week1..week5`` as headed CSV files in a new run folder and commit it."""
     run = new_run_path(path)
-    forecast.select(*FORECAST_COLUMNS).write.mode("errorifexists").option("header", True).csv(run)
+    forecast.select(*FORECAST_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS).csv(run)
     commit(forecast.sparkSession, path, run)
     return path

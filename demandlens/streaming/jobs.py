@@ -29,12 +29,6 @@ from demandlens.streaming.state import (
     weekly_units_update,
 )
 
-# Copies of a sales record share its load_time, so in a feed that arrives in
-# load_time order they arrive together; the watermark only has to cover the
-# disorder within the landing of one batch.
-DEFAULT_DEDUPE_DELAY = "7 days"
-
-
 def feed_stream(spark: SparkSession, landing_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
@@ -180,11 +174,18 @@ def goods_traffic_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Late sales report ----------------------------------------------------------
 
-def start_late_sales_report(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DEDUPE_DELAY
-) -> StreamingQuery:
-    stream = feed_stream(spark, landing_dir, SALES)
-    unique = stream.withWatermark("load_time", delay).dropDuplicates(["sku_id", "data_date", "load_time"])
+def _unique_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The sales stream without re-sent records, however late a file lands.
+
+    The state store keeps one key per record seen. There is no watermark,
+    because it would drop records that were never seen before.
+    """
+    return feed_stream(spark, landing_dir, SALES).dropDuplicates(["sku_id", "data_date", "load_time"])
+
+
+def start_late_sales_report(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Records, late records and the longest delay per sales day."""
+    unique = _unique_sales(spark, landing_dir)
     dated = unique.withColumn("data_date", compact_date("data_date")).where(F.col("data_date").isNotNull())
     rows = dated.withColumn("delay", F.datediff(utc_day("load_time"), F.col("data_date")))
     report = rows.groupBy("data_date").agg(
@@ -207,12 +208,9 @@ def start_sales_quarantine(
     sku_goods: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> StreamingQuery:
     """Passing rows go to ``<out>/curated``, failures with their reason to ``<out>/quarantine``."""
-    stream = feed_stream(spark, landing_dir, SALES)
-    unique = stream.withWatermark("load_time", delay).dropDuplicates(["sku_id", "data_date", "load_time"])
-    tagged = unique.join(known_skus(sku_goods), "sku_id", "left").select(*SALES_FIELDS, sales_reason().alias("reason"))
+    tagged = _unique_sales(spark, landing_dir).join(known_skus(sku_goods), "sku_id", "left").select(*SALES_FIELDS, sales_reason().alias("reason"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = _new_attempt()

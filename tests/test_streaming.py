@@ -99,3 +99,20 @@ def test_uncommitted_attempts_are_not_read(spark):
     J._write_attempt(rows, out, 0, "c-replayed")
     got = [tuple(r) for r in J.weekly_sku_sales_state(spark, out).select("sku_id", "own_week", "goods_num").collect()]
     assert got == [("SK1", 0, 5)]
+
+
+def test_a_file_that_lands_weeks_late_is_counted_once(spark):
+    landing, out, checkpoint = (new_work_dir(spark, n) for n in ("landing", "late-out", "late-checkpoint"))
+    rejected, rejected_checkpoint = new_work_dir(spark, "rejected"), new_work_dir(spark, "rejected-checkpoint")
+    mapping = new_work_dir(spark, "mapping")
+    spark.createDataFrame([("SK1", "GD1")], "sku_id string, goods_id string").write.parquet(mapping)
+    known = spark.read.parquet(mapping)
+    newest, late = (20180301, "SK1", 1, "1", "1", dt.datetime(2018, 3, 2)), (20180209, "SK9", 2, "1", "1", dt.datetime(2018, 2, 10))
+    for rows in ([newest], [late], [late, newest]):
+        spark.createDataFrame(rows, SCHEMAS[SALES]).write.mode("append").parquet(landing)
+        for query in (J.start_late_sales_report(spark, landing, out, checkpoint), J.start_sales_quarantine(spark, landing, known, rejected, rejected_checkpoint)):
+            query.processAllAvailable()
+            query.stop()
+    report = {r["data_date"].isoformat(): r["n_rows"] for r in J.late_sales_report_state(spark, out).collect()}
+    assert report == {"2018-03-01": 1, "2018-02-09": 1}
+    assert [r["sku_id"] for r in J.quarantine_state(spark, rejected).collect()] == ["SK9"]
