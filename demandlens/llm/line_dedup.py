@@ -54,7 +54,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     covered = later.groupBy("id", "text_key").agg(F.array_sort(F.collect_set(F.struct("low", "high"))).alias("covered"))
     covered = stage(covered.select(F.col("id").alias("covered_id"), F.col("text_key").alias("covered_key"), "covered"), "covered")
 
-    joined = texts.join(covered, F.col("id").eqNullSafe(F.col("covered_id")) & (F.col("text_key") == F.col("covered_key")), "left")
+    # The covered passages grow with the documents, so they are merged at every size and never broadcast.
+    joined = texts.join(covered.hint("merge"), F.col("id").eqNullSafe(F.col("covered_id")) & (F.col("text_key") == F.col("covered_key")), "left")
     joined = joined.withColumn("lines", F.split("text", "\n", -1))
     lines, gone = F.col("lines"), F.col("covered")
 
