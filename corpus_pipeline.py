@@ -20,8 +20,11 @@ LEAST_SCORE = 0.5
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the distinct ``ids``."""
-    return docs.join(ids.toDF("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose doc_id is not among the distinct ``ids``.
+
+    The ids grow with the documents, so they are merged at every size and never broadcast.
+    """
+    return docs.join(ids.toDF("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     middle = F.floor(F.col("size") / 2)
     copies = F.size(F.filter("pieces", lambda p: (p["first_word"] <= middle) & (middle < p["first_word"] + p["n_words"])))
     taken = mix.select(F.col("id").alias("taken_id"), copies.alias("copies")).groupBy("taken_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id")).join(taken, F.col("row_id").eqNullSafe(F.col("taken_id")))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id")).join(taken.hint("merge"), F.col("row_id").eqNullSafe(F.col("taken_id")))
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
