@@ -31,6 +31,20 @@ def week_index(date_col: Column | str, anchor: dt.date) -> Column:
     return F.floor(F.datediff(F.lit(anchor), d) / 7).cast("int")
 
 
+def newest_weeks(anchor: dt.date, weeks: int) -> tuple[dt.date, dt.date]:
+    """The first and the last day of weeks 0..weeks-1."""
+    return anchor - dt.timedelta(days=7 * weeks - 1), anchor
+
+
+def within_days(c: Column | str, first: dt.date, last: dt.date) -> Column:
+    """Whether a ``yyyyMMdd`` integer lies between two dates, inclusive.
+
+    It compares the stored integer, so a scan can skip row groups by it.
+    """
+    d = F.col(c) if isinstance(c, str) else c
+    return d.between(*(x.year * 10000 + x.month * 100 + x.day for x in (first, last)))
+
+
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts

@@ -23,22 +23,32 @@ from pyspark.sql import functions as F
 from demandlens.functions.ratios import safe_ratio
 
 
-def with_group_totals(
+def group_totals(
     rows: DataFrame,
     key: str,
     values: dict[str, str],
     by: Sequence[str] = ("frame", "i"),
     means: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Add ``total_name = sum(value)`` per (key, by...) for each ``values`` item.
+    """``total_name = sum(value)`` per (key, by...) for each ``values`` item.
 
     ``means`` adds averages of non-NULL values the same way.
     """
     aggs = [F.coalesce(F.sum(v), F.lit(0.0)).cast("double").alias(t) for t, v in values.items()]
     for t, v in (means or {}).items():
         aggs.append(F.avg(F.col(v).cast("double")).alias(t))
-    totals = rows.where(F.col(key).isNotNull()).groupBy(key, *by).agg(*aggs)
-    return rows.join(totals, [key, *by], "left")
+    return rows.where(F.col(key).isNotNull()).groupBy(key, *by).agg(*aggs)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    key: str,
+    values: dict[str, str],
+    by: Sequence[str] = ("frame", "i"),
+    means: dict[str, str] | None = None,
+) -> DataFrame:
+    """Add the ``group_totals`` of a row's group to every row."""
+    return rows.join(group_totals(rows, key, values, by, means), [key, *by], "left")
 
 
 def share(value: str, total: str):
@@ -59,22 +69,26 @@ def path_stats(rows: DataFrame, value: str = "sales_win", by=("frame", "i")) ->
     )
 
 
-def average_rank(rows: DataFrame, group: Sequence[str], value: str, out: str = "rank") -> DataFrame:
-    """Ascending rank of ``value`` within ``group``, ties sharing their mean position.
+def value_ranks(rows: DataFrame, group: Sequence[str], value: str, out: str = "rank") -> DataFrame:
+    """Ascending rank of every distinct ``value`` within ``group``, ties sharing their mean position.
 
     The rank of v is (rows below v) + (rows equal to v + 1) / 2. It is
     computed from a histogram of distinct values per group, so the sort
     runs over distinct values, not rows, and a group holding a third of all
-    rows is still a short sort. NULL values get a NULL rank.
+    rows is still a short sort. NULL values have no rank.
     """
     group = list(group)
     hist = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(
         F.count(F.lit(1)).alias("_n")
     )
     w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
+    return hist.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
         *group,
         value,
         (F.col("_below") + (F.col("_n") + 1) / F.lit(2.0)).alias(out),
     )
-    return rows.join(hist, [*group, value], "left")
+
+
+def average_rank(rows: DataFrame, group: Sequence[str], value: str, out: str = "rank") -> DataFrame:
+    """Add to every row the rank of its value (see ``value_ranks``); NULL values get a NULL rank."""
+    return rows.join(value_ranks(rows, group, value, out), [*group, value], "left")

@@ -2,9 +2,10 @@
 
 All of these are aggregates with map-side partial aggregation, so a hot
 goods or category costs a few partial rows per task rather than a hot
-shuffle partition. Distinct SKU counts are exact where a report needs them
-and HyperLogLog++ sketches (``approx_count_distinct``) where an estimate
-suffices; the sketches merge across partitions like any partial aggregate.
+shuffle partition. Sales are first summed to one row per SKU and week, so
+counting rows counts SKUs exactly. HyperLogLog++ sketches
+(``approx_count_distinct``) serve where an estimate suffices; they merge
+across partitions like any partial aggregate.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.ratios import safe_ratio
 from demandlens.operators.catalog import distinct_mapping
+from demandlens.operators.sales import weekly_sku_sales
 
 
 def goods_weekly_sales(counted: DataFrame, sku_goods: DataFrame) -> DataFrame:
     """Units per goods and week over its mapped SKUs, and how many SKUs sold."""
-    rows = counted.join(distinct_mapping(sku_goods), "sku_id", "inner")
+    rows = weekly_sku_sales(counted).join(distinct_mapping(sku_goods), "sku_id", "inner")
     return rows.groupBy("goods_id", "own_week").agg(
         F.sum("goods_num").cast("bigint").alias("units"),
-        F.countDistinct("sku_id").alias("skus"),
+        F.count(F.lit(1)).alias("skus"),
     )
 
 
@@ -35,7 +37,7 @@ def weekly_conversion_rates(
     """
     recent = weekly_traffic.where(F.col("own_week").between(0, weeks - 1))
     units = (
-        counted.where(F.col("own_week").between(0, weeks - 1))
+        weekly_sku_sales(counted.where(F.col("own_week").between(0, weeks - 1)))
         .join(distinct_mapping(sku_goods), "sku_id", "inner")
         .groupBy("goods_id", "own_week")
         .agg(F.sum("goods_num").alias("units"))
@@ -54,15 +56,19 @@ def weekly_conversion_rates(
 
 
 def category_weekly_rollup(catalog_sales: DataFrame) -> DataFrame:
-    """Weekly units and distinct SKUs rolled up levels 3 -> 2 -> 1 -> total.
+    """Weekly units and SKUs rolled up levels 3 -> 2 -> 1 -> total.
 
-    ``rollup`` emits every level in one aggregate; ``grouping_id`` tells a
-    rolled-up NULL from a NULL category value, which forms its own group.
+    Takes one row per SKU and week. These are summed per level-3 category, and
+    only those sums go through ``rollup``, which emits every level at once;
+    ``grouping_id`` tells a rolled-up NULL from a NULL category value, which
+    forms its own group.
     """
-    g = catalog_sales.rollup("own_week", "cat_level1_id", "cat_level2_id", "cat_level3_id").agg(
-        F.grouping_id("own_week", "cat_level1_id", "cat_level2_id", "cat_level3_id").alias("gid"),
-        F.sum("goods_num").cast("bigint").alias("units"),
-        F.countDistinct("sku_id").alias("skus"),
+    keys = ("own_week", "cat_level1_id", "cat_level2_id", "cat_level3_id")
+    lowest = catalog_sales.groupBy(*keys).agg(F.sum("goods_num").alias("units"), F.count(F.lit(1)).alias("skus"))
+    g = lowest.rollup(*keys).agg(
+        F.grouping_id(*keys).alias("gid"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("skus").alias("skus"),
     )
     depth = (
         F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2).when(F.col("gid") == 3, 1).otherwise(0)

@@ -16,13 +16,14 @@ SKUs.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.config import DEFAULT_SETTINGS, ForecastSettings
-from demandlens.functions.dates import compact_date, utc_day, week_index
+from demandlens.functions.dates import compact_date, utc_day, week_index, within_days
 from demandlens.functions.prices import parse_price
 
 PRICE_COLUMNS = ("goods_price", "orginal_shop_price")
@@ -40,6 +41,7 @@ def counted_sales(
     settings: ForecastSettings = DEFAULT_SETTINGS,
     keep: Sequence[str] = ("goods_num",),
     null_units_as_zero: bool = True,
+    days: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
     """The latest version of each (sku_id, data_date), tagged with ``own_week``.
 
@@ -47,8 +49,11 @@ def counted_sales(
     columns of the winning record. Only the requested columns are carried
     through the shuffle. Each is picked by itself, which Spark can hash
     instead of sort when all are numbers; records of one SKU and day with
-    equal load times are copies.
+    equal load times are copies. ``days`` limits the scan to sales days
+    between two dates, inclusive.
     """
+    if days:
+        sales = sales.where(within_days("data_date", *days))
     dated = dated_sales(sales).repartition("sku_id")
     latest = dated.groupBy("sku_id", "data_date").agg(
         F.max("load_time").alias("load_time"),
@@ -134,11 +139,16 @@ def clean_sales_prices(sales: DataFrame) -> DataFrame:
 
 
 def sales_trend(counted: DataFrame, start, end, grain: str = "month") -> DataFrame:
-    """Units and selling SKUs per period between two dates, inclusive."""
+    """Units and selling SKUs per period between two dates, inclusive.
+
+    Records are first summed per SKU and period, where they already lie
+    together, so SKUs are then counted without a distinct count.
+    """
     rows = counted.where(F.col("data_date").between(F.lit(start), F.lit(end)))
-    return rows.groupBy(F.trunc("data_date", grain).alias("period")).agg(
-        F.sum("goods_num").cast("bigint").alias("units"),
-        F.countDistinct("sku_id").alias("skus"),
+    per_sku = rows.groupBy("sku_id", F.trunc("data_date", grain).alias("period")).agg(F.sum("goods_num").alias("units"))
+    return per_sku.groupBy("period").agg(
+        F.sum("units").cast("bigint").alias("units"),
+        F.count(F.lit(1)).alias("skus"),
     )
 
 

@@ -16,6 +16,8 @@ from demandlens.operators.sales import counted_sales, sku_sales_pivot
 from demandlens.operators.series import frames_table, long_windows, smoothed_columns
 from demandlens.operators.skutable import goods_facts, target_sku_table
 from demandlens.operators.traffic import goods_open_date, goods_traffic_pivot
+from demandlens.session import new_work_dir
+from demandlens.sources.sinks import read_staged, write_table
 from demandlens.sources.tables import CATALOG, MAPPING, SALES, TARGETS, TRAFFIC, read_table
 from demandlens.plans.sql_fragments import (
     CAT_PATH_SQL,
@@ -155,6 +157,48 @@ def sales_per_click(spark: SparkSession, data_dir: str, settings: ForecastSettin
     )
 
 
+TRAFFIC_WINDOWS = ("click_win", "cart_win", "favorites_win", "uv_win")
+
+
+def feature_table(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every windowed feature per target SKU, frame and window, for model work.
+
+    The windows are written once. The totals, means and ranks of all groups
+    are aggregates over that table, joined back to it.
+    """
+    table = _target_sales_goods(spark, data_dir, settings, daily=True)
+    measures = ("sales_win", *TRAFFIC_WINDOWS, "sales_per_click")
+    path = new_work_dir(spark, "feature-windows")
+    write_table(long_windows(_both_frames(table, settings, keep=HIER_KEYS[1:]), HIER_KEYS, measures, settings.frame_weeks), path)
+    rows = read_staged(spark, path)
+
+    by = ["frame", "i"]
+    out = rows.join(H.group_totals(rows, "goods_id", {"goods_total": "sales_win", "click_total": "click_win"}), ["goods_id", *by], "left")
+    out = out.join(H.group_totals(rows, "brand_id", {"brand_total": "sales_win"}), ["brand_id", *by], "left")
+    out = out.join(H.group_totals(rows, "cat_level1_id", {"cat1_total": "sales_win"}), ["cat_level1_id", *by], "left")
+    paths = H.group_totals(rows, "cat_path", {"path_total": "sales_win"}, means={"path_mean": "sales_win"})
+    out = out.join(paths, ["cat_path", *by], "left")
+    out = out.join(H.value_ranks(rows, ["cat_path", *by], "sales_win", "path_rank"), ["cat_path", *by, "sales_win"], "left")
+    return out.select(
+        "sku_id",
+        *by,
+        *measures,
+        "goods_total",
+        H.share("sales_win", "goods_total").alias("goods_share"),
+        "click_total",
+        H.share("click_win", "click_total").alias("click_share"),
+        "brand_total",
+        H.share("sales_win", "brand_total").alias("brand_share"),
+        "cat1_total",
+        H.share("sales_win", "cat1_total").alias("cat1_share"),
+        "path_total",
+        H.share("sales_win", "path_total").alias("path_share"),
+        "path_mean",
+        (F.col("sales_win") - F.col("path_mean")).alias("path_gap"),
+        "path_rank",
+    )
+
+
 def training_labels(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Week-0 units per target SKU: 0 if it sold only in other weeks, NULL if never."""
     targets, sales, sku_goods, goods_info = _read(spark, data_dir, TARGETS, SALES, MAPPING, CATALOG)
@@ -194,6 +238,7 @@ __all__ = [
     "path_level_stats",
     "path_sales_rank",
     "sales_per_click",
+    "feature_table",
     "training_labels",
     "sku_product_age",
     "goods_facts",
@@ -346,6 +391,46 @@ r AS (SELECT sku_id, frame, CAST(i AS INTEGER) AS i, {_case_frame_i(window_sql)}
              {_case_frame_i(_click_sql)} AS click_win FROM base, {_FRAME_I_SQL})
 SELECT sku_id, frame, i, CASE WHEN click_win <> 0 THEN sales_win / click_win END AS ratio FROM r"""
 
+
+
+def _total_sql(key: str, value: str = "sales_win") -> str:
+    return f"""CASE WHEN {key} IS NOT NULL THEN
+    CAST(coalesce(sum({value}) OVER (PARTITION BY {key}, frame, i), 0) AS DOUBLE) END"""
+
+
+def _ratio_sql(value: str, total: str) -> str:
+    return f"CASE WHEN {total} <> 0 THEN {value} / {total} END"
+
+
+FEATURE_TABLE_SQL = f"""{WINDOW_ROWS_CTES}, {TRAFFIC_WIDE_CTE},
+traffic_wins AS (
+  SELECT tg.sku_id, frame, CAST(i AS INTEGER) AS i,
+    {_case_frame_i(_click_sql)} AS click_win,
+    {_case_frame_i(_running_sql('cart_click'))} AS cart_win,
+    {_case_frame_i(_running_sql('favorites_click'))} AS favorites_win,
+    {_case_frame_i(_running_sql('sales_uv'))} AS uv_win
+  FROM target_goods tg LEFT JOIN traffic_pivot tp ON tg.goods_id = tp.goods_id, {_FRAME_I_SQL}
+),
+both_wins AS (SELECT * FROM wins JOIN traffic_wins USING (sku_id, frame, i)),
+totals AS (
+  SELECT *, {_total_sql('goods_id')} AS goods_total, {_total_sql('goods_id', 'click_win')} AS click_total,
+    {_total_sql('brand_id')} AS brand_total, {_total_sql('cat_level1_id')} AS cat1_total,
+    {_total_sql('cat_path')} AS path_total, avg(sales_win) OVER (PARTITION BY cat_path, frame, i) AS path_mean,
+    CASE WHEN sales_win IS NOT NULL THEN
+      rank() OVER (PARTITION BY cat_path, frame, i ORDER BY sales_win ASC NULLS LAST)
+      + (count(*) OVER (PARTITION BY cat_path, frame, i, sales_win) - 1) / 2.0 END AS path_rank
+  FROM both_wins
+)
+SELECT sku_id, frame, i, sales_win, click_win, cart_win, favorites_win, uv_win,
+  {_ratio_sql('sales_win', 'click_win')} AS sales_per_click,
+  goods_total, {_ratio_sql('sales_win', 'goods_total')} AS goods_share,
+  click_total, {_ratio_sql('click_win', 'click_total')} AS click_share,
+  brand_total, {_ratio_sql('sales_win', 'brand_total')} AS brand_share,
+  cat1_total, {_ratio_sql('sales_win', 'cat1_total')} AS cat1_share,
+  path_total, {_ratio_sql('sales_win', 'path_total')} AS path_share,
+  path_mean, sales_win - path_mean AS path_gap, path_rank
+FROM totals"""
+
 TRAINING_LABELS_SQL = f"""WITH {COUNTED_SALES_CTE}, {sales_pivot_cte(1)}, {TARGET_GOODS_CTE}
 SELECT tg.sku_id, tg.goods_id, p.sales_0 AS label
 FROM target_goods tg LEFT JOIN sales_pivot p ON tg.sku_id = p.sku_id"""

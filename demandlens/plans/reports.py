@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.config import DEFAULT_SETTINGS, ForecastSettings
+from demandlens.functions.dates import newest_weeks, within_days
 from demandlens.operators import catalog as C
 from demandlens.operators import rollups as R
 from demandlens.operators import sales as S
@@ -26,8 +27,8 @@ from demandlens.sources.sinks import read_staged, write_table
 from demandlens.sources.tables import CATALOG, MAPPING, SALES, TARGETS, TRAFFIC, read_table
 
 
-def _counted(spark, data_dir, settings=DEFAULT_SETTINGS, keep=("goods_num",)) -> DataFrame:
-    return S.counted_sales(read_table(spark, data_dir, SALES), settings, keep=keep)
+def _counted(spark, data_dir, settings=DEFAULT_SETTINGS, keep=("goods_num",), days=None) -> DataFrame:
+    return S.counted_sales(read_table(spark, data_dir, SALES), settings, keep=keep, days=days)
 
 
 # Sales feed -----------------------------------------------------------------
@@ -96,7 +97,7 @@ TREND_END = dt.date(2018, 3, 16)
 
 def sales_trend(spark: SparkSession, data_dir: str, start: dt.date = TREND_START, end: dt.date = TREND_END) -> DataFrame:
     """Monthly units and selling SKUs over one year, the table behind a sales chart."""
-    return S.sales_trend(_counted(spark, data_dir), start, end, "month")
+    return S.sales_trend(_counted(spark, data_dir, days=(start, end)), start, end, "month")
 
 
 SALES_TREND_SQL = f"""WITH {COUNTED_SALES_CTE}
@@ -295,9 +296,10 @@ GROUP BY m.goods_id, c.own_week"""
 
 
 def weekly_conversion_rates(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
-    weekly = TR.weekly_goods_traffic(read_table(spark, data_dir, TRAFFIC), settings)
+    days = newest_weeks(settings.anchor, settings.history_weeks)
+    weekly = TR.weekly_goods_traffic(read_table(spark, data_dir, TRAFFIC).where(within_days("data_date", *days)), settings)
     return R.weekly_conversion_rates(
-        weekly, _counted(spark, data_dir, settings), read_table(spark, data_dir, MAPPING), settings.history_weeks
+        weekly, _counted(spark, data_dir, settings, days=days), read_table(spark, data_dir, MAPPING), settings.history_weeks
     )
 
 
@@ -315,10 +317,10 @@ FROM tw LEFT JOIN u ON tw.goods_id = u.goods_id AND tw.own_week = u.own_week"""
 
 
 def _catalog_sales(spark, data_dir, settings, weeks: int = 52) -> DataFrame:
-    """Counted sales of weeks 0..weeks-1 of SKUs whose goods has a catalog row."""
-    counted = _counted(spark, data_dir, settings).where(F.col("own_week").between(0, weeks - 1))
+    """Units per SKU and week 0..weeks-1, for SKUs whose goods has a catalog row."""
+    weekly = S.weekly_sku_sales(_counted(spark, data_dir, settings, days=newest_weeks(settings.anchor, weeks)))
     cat = C.sku_catalog(read_table(spark, data_dir, MAPPING), read_table(spark, data_dir, CATALOG))
-    return counted.join(cat.select("sku_id", "cat_level1_id", "cat_level2_id", "cat_level3_id", "cat_path"), "sku_id", "inner")
+    return weekly.join(cat.select("sku_id", "cat_level1_id", "cat_level2_id", "cat_level3_id", "cat_path"), "sku_id", "inner")
 
 
 def category_weekly_rollup(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from demandlens.config import CORRECTED_SETTINGS, DEFAULT_SETTINGS
 from demandlens.plans import demand_model as M
+from demandlens.plans.rule_forecast import backtest_rule_forecast
 from demandlens.plans.sql_fragments import COUNTED_SALES_CTE
 from demandlens.session import new_work_dir
 from demandlens.sources.sinks import committed_path
@@ -93,16 +94,16 @@ def test_backtest_actuals_match_brute_force(spark, small_dir):
     steps = (5, 6)
     got = M.backtest_demand_model(spark, small_dir, steps=steps, parallelism=2).toPandas()
     assert sorted(zip(got["k"], got["j"])) == [(k, j) for k in steps for j in range(1, 6)]
-    want = duck(
-        f"""WITH {COUNTED_SALES_CTE}
-        SELECT own_week, sum(goods_num) AS actual FROM counted
-        WHERE sku_id IN (SELECT sku_id FROM forecast_targets) GROUP BY own_week""",
-        small_dir,
-    )
-    by_week = dict(zip(want["own_week"], want["actual"]))
-    targets = duck("SELECT count(DISTINCT sku_id) AS n FROM forecast_targets", small_dir)["n"][0]
+    rule = backtest_rule_forecast(spark, small_dir, steps=steps).toPandas().set_index(["k", "j"])
     for r in got.itertuples():
-        assert r.actual == by_week.get(r.k - r.j, 0)
-        assert r.skus == targets
+        want = duck(
+            f"""WITH {COUNTED_SALES_CTE},
+            sold AS (SELECT DISTINCT sku_id FROM counted SEMI JOIN forecast_targets USING (sku_id) WHERE own_week >= {r.k})
+            SELECT (SELECT count(*) FROM sold) AS skus, coalesce(sum(goods_num), 0) AS actual
+            FROM counted SEMI JOIN sold USING (sku_id) WHERE own_week = {r.k - r.j}""",
+            small_dir,
+        )
+        assert (r.skus, r.actual) == (want["skus"][0], want["actual"][0])
+        assert (r.skus, r.actual) == tuple(rule.loc[(r.k, r.j), ["skus", "actual"]])
         assert r.abs_error >= abs(r.forecast - r.actual) - 1e-6
         assert str(r.anchor) == str(DEFAULT_SETTINGS.anchor - __import__("datetime").timedelta(days=7 * r.k))
