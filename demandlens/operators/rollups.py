@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlens.functions.prices import parse_price
 from demandlens.functions.ratios import safe_ratio
 from demandlens.operators.catalog import distinct_mapping
 from demandlens.operators.sales import weekly_sku_sales
@@ -27,6 +28,33 @@ def goods_weekly_sales(counted: DataFrame, sku_goods: DataFrame) -> DataFrame:
     )
 
 
+# Price gaps up to this are number noise, not a discount.
+PRICE_NOISE = 0.005
+
+
+def promotion_uplift(counted: DataFrame, sku_goods: DataFrame) -> DataFrame:
+    """Units per goods on discounted days against what the same SKUs sell at full price.
+
+    A SKU's base is its mean units over full-price days. SKUs without both
+    kinds of days, and records without both prices, are left out. Sales are
+    summed to one row per SKU before they meet the mapping.
+    """
+    gap = parse_price("orginal_shop_price") - parse_price("goods_price")
+    priced = counted.select("sku_id", "goods_num", (gap > PRICE_NOISE).alias("promo")).where("promo is not null")
+    per_sku = priced.groupBy("sku_id").agg(
+        F.count(F.when(F.col("promo"), True)).alias("days"),
+        F.sum(F.when(F.col("promo"), F.col("goods_num"))).alias("units"),
+        F.avg(F.when(~F.col("promo"), F.col("goods_num"))).alias("base"),
+    )
+    rows = per_sku.where("days > 0 and base is not null").join(distinct_mapping(sku_goods), "sku_id", "inner")
+    sums = rows.groupBy("goods_id").agg(
+        F.sum("days").alias("promo_days"),
+        F.sum("units").cast("bigint").alias("promo_units"),
+        F.sum(F.col("base") * F.col("days")).alias("base_units"),
+    )
+    return sums.withColumn("uplift", safe_ratio(F.col("promo_units"), F.col("base_units")))
+
+
 def weekly_conversion_rates(
     weekly_traffic: DataFrame, counted: DataFrame, sku_goods: DataFrame, weeks: int = 15
 ) -> DataFrame:

@@ -295,6 +295,23 @@ FROM counted c JOIN (SELECT DISTINCT sku_id, goods_id FROM goods_sku_relation) m
 GROUP BY m.goods_id, c.own_week"""
 
 
+def promotion_uplift(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How much more each goods sells on discounted days than at full price, to plan promotions."""
+    counted = _counted(spark, data_dir, settings, keep=("goods_num",) + S.PRICE_COLUMNS)
+    return R.promotion_uplift(counted, read_table(spark, data_dir, MAPPING))
+
+
+PROMOTION_UPLIFT_SQL = f"""WITH {COUNTED_SALES_CTE},
+p AS (SELECT sku_id, goods_num, {price_sql('orginal_shop_price')} - {price_sql('goods_price')} > 0.005 AS promo FROM counted),
+s AS (SELECT sku_id, count(*) FILTER (WHERE promo) AS days, sum(goods_num) FILTER (WHERE promo) AS units,
+             avg(goods_num) FILTER (WHERE NOT promo) AS base
+      FROM p GROUP BY sku_id HAVING bool_or(promo) AND NOT bool_and(promo)),
+g AS (SELECT m.goods_id, CAST(sum(days) AS BIGINT) AS promo_days, CAST(sum(units) AS BIGINT) AS promo_units,
+             sum(base * days) AS base_units
+      FROM s JOIN (SELECT DISTINCT sku_id, goods_id FROM goods_sku_relation) m ON s.sku_id = m.sku_id GROUP BY m.goods_id)
+SELECT *, CASE WHEN base_units <> 0 THEN promo_units / base_units END AS uplift FROM g"""
+
+
 def weekly_conversion_rates(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
     days = newest_weeks(settings.anchor, settings.history_weeks)
     weekly = TR.weekly_goods_traffic(read_table(spark, data_dir, TRAFFIC).where(within_days("data_date", *days)), settings)
