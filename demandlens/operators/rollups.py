@@ -10,6 +10,8 @@ across partitions like any partial aggregate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,30 @@ def goods_weekly_sales(counted: DataFrame, sku_goods: DataFrame) -> DataFrame:
     )
 
 
+def launch_demand_curve(
+    counted: DataFrame, sku_goods: DataFrame, goods_info: DataFrame, opened: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Mean units of goods in each week since their listing date, per top-level category.
+
+    A goods counts in the weeks that lie wholly between ``start`` and ``end``,
+    also where it sold nothing. A NULL category is a group of its own.
+    """
+    first = F.greatest(F.ceil(F.datediff(F.lit(start), "open_date") / 7), F.lit(0)).cast("int")
+    last = F.floor((F.datediff(F.lit(end), "open_date") - 6) / 7).cast("int")
+    goods = goods_info.select("goods_id", "cat_level1_id").join(opened.select("goods_id", "open_date"), "goods_id")
+    goods = goods.select("*", first.alias("first_week"), last.alias("last_week")).where("first_week <= last_week")
+    weeks = goods.select("cat_level1_id", F.explode(F.sequence("first_week", "last_week")).alias("age_week"))
+    listed = weeks.groupBy("cat_level1_id", "age_week").agg(F.count(F.lit(1)).alias("goods"))
+
+    age = F.floor(F.datediff("data_date", "open_date") / 7).cast("int")
+    sold = counted.join(distinct_mapping(sku_goods).join(goods, "goods_id"), "sku_id").withColumn("week", age)
+    sold = sold.where(F.col("week").between(F.col("first_week"), F.col("last_week")))
+    sold = sold.groupBy(F.col("cat_level1_id").alias("category"), "week").agg(F.sum("goods_num").alias("sold"))
+    same = F.col("cat_level1_id").eqNullSafe(F.col("category")) & (F.col("age_week") == F.col("week"))
+    units = F.coalesce("sold", F.lit(0)).cast("bigint")
+    return listed.join(sold, same, "left").select("cat_level1_id", "age_week", "goods", units.alias("units"), (units / F.col("goods")).alias("mean_units"))
+
+
 # Price gaps up to this are number noise, not a discount.
 PRICE_NOISE = 0.005
 

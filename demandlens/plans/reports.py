@@ -295,6 +295,25 @@ FROM counted c JOIN (SELECT DISTINCT sku_id, goods_id FROM goods_sku_relation) m
 GROUP BY m.goods_id, c.own_week"""
 
 
+def launch_demand_curve(spark: SparkSession, data_dir: str, start: dt.date = TREND_START, end: dt.date = TREND_END) -> DataFrame:
+    """Weekly demand by weeks since listing, to plan new goods without sales history."""
+    mapping, info, daily = (read_table(spark, data_dir, n) for n in (MAPPING, CATALOG, TRAFFIC))
+    return R.launch_demand_curve(_counted(spark, data_dir, days=(start, end)), mapping, info, TR.goods_open_date(daily), start, end)
+
+
+LAUNCH_DEMAND_CURVE_SQL = f"""WITH {COUNTED_SALES_CTE}, opened AS ({GOODS_OPEN_DATE_SQL}),
+g AS (SELECT i.goods_id, i.cat_level1_id, o.open_date FROM goodsinfo i JOIN opened o ON i.goods_id = o.goods_id),
+w AS (SELECT g.*, CAST(n AS INTEGER) AS age_week FROM g, range(0, 2000) r(n)
+      WHERE open_date + CAST(7 * n AS INTEGER) >= DATE '{TREND_START}' AND open_date + CAST(7 * n + 6 AS INTEGER) <= DATE '{TREND_END}'),
+s AS (SELECT m.goods_id, c.data_date, sum(c.goods_num) AS units
+      FROM counted c JOIN (SELECT DISTINCT sku_id, goods_id FROM goods_sku_relation) m ON c.sku_id = m.sku_id GROUP BY ALL),
+u AS (SELECT w.cat_level1_id, w.goods_id, w.age_week, coalesce(sum(s.units), 0) AS units
+      FROM w LEFT JOIN s ON w.goods_id = s.goods_id AND s.data_date BETWEEN w.open_date + 7 * w.age_week AND w.open_date + 7 * w.age_week + 6
+      GROUP BY ALL)
+SELECT cat_level1_id, age_week, count(*) AS goods, CAST(sum(units) AS BIGINT) AS units, sum(units) / count(*) AS mean_units
+FROM u GROUP BY cat_level1_id, age_week"""
+
+
 def promotion_uplift(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
     """How much more each goods sells on discounted days than at full price, to plan promotions."""
     counted = _counted(spark, data_dir, settings, keep=("goods_num",) + S.PRICE_COLUMNS)
