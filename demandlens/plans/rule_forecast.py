@@ -10,8 +10,9 @@ that were actually sold.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.config import DEFAULT_SETTINGS, ForecastSettings
@@ -76,6 +77,35 @@ def forecast_by_brand(spark: SparkSession, data_dir: str, settings: ForecastSett
 BACKTEST_STEPS = tuple(range(5, 13))
 
 
+def _weekly_history(spark: SparkSession, data_dir: str, weeks: int, settings: ForecastSettings, by: Sequence[str] = ()) -> DataFrame:
+    """Per target SKU: its oldest week with a record, season factor and units ``s`` of weeks 0..weeks-1.
+
+    Both series columns are NULL for a SKU without any counted record.
+    """
+    targets, sales, sku_goods, goods_info = (
+        read_table(spark, data_dir, n) for n in (TARGETS, SALES, MAPPING, CATALOG)
+    )
+    per_sku = counted_sales(sales, settings).groupBy("sku_id").agg(
+        F.max("own_week").alias("oldest_week"),
+        F.array(
+            *[F.sum(F.when(F.col("own_week") == w, F.col("goods_num")).otherwise(0)) for w in range(weeks)]
+        ).alias("s"),
+    )
+    return (
+        target_catalog_goods(targets, sku_goods, goods_info)
+        .join(per_sku, "sku_id", "left")
+        .join(goods_info.select("goods_id", "goods_season", *by), "goods_id", "left")
+        .select("sku_id", *by, "oldest_week", "s", season_factor("goods_season", settings).alias("factor"))
+    )
+
+
+def _level_at(k: Column | int, settings: ForecastSettings) -> Column:
+    """Decayed level at the anchor ``k`` weeks back, from the weekly units ``s``."""
+    coefs, det = level_coefficients(settings.history_weeks, 0, tuple(settings.score_level_weights))
+    terms = [F.lit(c) * F.get(F.col("s"), F.lit(j) + k) for j, c in enumerate(coefs) if c]
+    return reduce(Column.__add__, terms).cast("double") / F.lit(float(settings.level_divisor * det))
+
+
 def backtest_rule_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -95,36 +125,11 @@ def backtest_rule_forecast(
     every (k, j) row further; a SKU without a catalog row, or with a NULL
     value, falls in the NULL group.
     """
-    targets, sales, sku_goods, goods_info = (
-        read_table(spark, data_dir, n) for n in (TARGETS, SALES, MAPPING, CATALOG)
-    )
-    n = settings.history_weeks
-    span = max(steps) + n
-    counted = counted_sales(sales, settings)
-    per_sku = counted.groupBy("sku_id").agg(
-        F.max("own_week").alias("oldest_week"),
-        F.array(
-            *[F.sum(F.when(F.col("own_week") == w, F.col("goods_num")).otherwise(0)) for w in range(span)]
-        ).alias("s"),
-    )
     by = list(by)
-    attrs = goods_info.select("goods_id", "goods_season", *by)
-    rows = (
-        target_catalog_goods(targets, sku_goods, goods_info)
-        .join(per_sku, "sku_id", "left")
-        .join(attrs, "goods_id", "left")
-        .select("sku_id", *by, "oldest_week", "s", season_factor("goods_season", settings).alias("factor"))
-    )
-    coefs, det = level_coefficients(n, 0, tuple(settings.score_level_weights))
+    rows = _weekly_history(spark, data_dir, max(steps) + settings.history_weeks, settings, by)
     k = F.col("k")
     by_anchor = rows.select("*", F.explode(F.array(*[F.lit(x) for x in steps])).alias("k"))
-    num = None
-    for j, c in enumerate(coefs):
-        if c:
-            term = F.lit(c) * F.get(F.col("s"), k + j)
-            num = term if num is None else num + term
-    level = num.cast("double") / F.lit(float(settings.level_divisor * det))
-    y = F.when(F.col("oldest_week") >= k, level * F.col("factor"))
+    y = F.when(F.col("oldest_week") >= k, _level_at(k, settings) * F.col("factor"))
     scored = by_anchor.select(*by, "k", y.alias("y"), "s").where(F.col("y").isNotNull())
     horizon = F.array(
         *[F.struct(F.lit(j).alias("j"), F.lit(m).alias("m")) for j, m in enumerate(settings.horizon, start=1)]
@@ -162,6 +167,40 @@ def backtest_rule_forecast_by_category(
     return backtest_rule_forecast(spark, data_dir, settings, BACKTEST_STEPS, by=("cat_level1_id",))
 
 
+# Standard deviations of forecast error that cover 95% of cases.
+SERVICE_FACTOR = 1.645
+
+
+def safety_stock(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForecastSettings = DEFAULT_SETTINGS,
+    steps: Sequence[int] = BACKTEST_STEPS,
+) -> DataFrame:
+    """Five-week demand per target SKU and the stock that covers its usual forecast error.
+
+    The rule forecast is replayed at the anchors ``anchor - 7k`` from the SKU's
+    first counted day on; ``error_rms`` is the root mean square of its error
+    over the whole horizon. Every anchor reads the SKU's own row, so nothing is
+    shuffled beyond the weekly sums. A SKU without past anchors has no error
+    and no safety stock, one without any record has no forecast either.
+    """
+    rows = _weekly_history(spark, data_dir, max(steps) + settings.history_weeks, settings)
+
+    def forecast(k: int) -> Column:
+        return _level_at(k, settings) * F.col("factor") * F.lit(sum(settings.horizon))
+
+    def squared_error(k: int) -> Column:
+        sold = reduce(Column.__add__, [F.get(F.col("s"), F.lit(k - j)) for j in range(1, len(settings.horizon) + 1)])
+        return F.when(F.col("oldest_week") >= k, F.pow(forecast(k) - sold, F.lit(2.0))).otherwise(0.0)
+
+    anchors = reduce(Column.__add__, [F.when(F.col("oldest_week") >= k, 1).otherwise(0) for k in steps])
+    squares = reduce(Column.__add__, [squared_error(k) for k in steps])
+    rows = rows.select("sku_id", forecast(0).alias("forecast"), anchors.alias("anchors"), squares.alias("squares"))
+    rms = F.sqrt(F.col("squares") / F.nullif("anchors", F.lit(0)))
+    return rows.select("sku_id", "forecast", "anchors", rms.alias("error_rms"), (SERVICE_FACTOR * rms).alias("safety_stock"))
+
+
 # Checking SQL (DuckDB): the same results stated in SQL.
 
 _SEASON_SQL = "CASE WHEN goods_season = 4 THEN 0.5 WHEN goods_season IN (1, 2, 3) THEN 0.9 ELSE 1.0 END"
@@ -196,9 +235,9 @@ FORECAST_BY_GOODS_SQL = _rollup_sql("goods_id")
 FORECAST_BY_BRAND_SQL = _rollup_sql("brand_id")
 
 
-def _backtest_sql(by: tuple[str, ...] = ()) -> str:
+def _past_levels_sql(by: tuple[str, ...] = ()) -> str:
+    """Table lv: per target SKU and past anchor k, the season-adjusted level y."""
     settings = DEFAULT_SETTINGS
-    keys = "".join(f"{c}, " for c in by)
     goods_keys = "".join(f"g.{c}, " for c in by)
     coefs, det = level_coefficients(15, 0, tuple(settings.score_level_weights))
     span = max(BACKTEST_STEPS) + 15
@@ -208,10 +247,6 @@ def _backtest_sql(by: tuple[str, ...] = ()) -> str:
         + f") AS DOUBLE) / {float(settings.level_divisor * det)!r}"
         for k in BACKTEST_STEPS
     )
-    actual_by = " ".join(
-        f"WHEN {w} THEN sales_{w}" for w in range(span)
-    )
-    mults = ", ".join(f"({j}, {m!r})" for j, m in enumerate(settings.horizon, start=1))
     return f"""WITH {COUNTED_SALES_CTE}, {sales_pivot_cte(span)}, {TARGET_GOODS_CTE},
 oldest AS (SELECT sku_id, max(own_week) AS oldest_week FROM counted GROUP BY sku_id),
 base AS (
@@ -223,7 +258,15 @@ ks AS (SELECT * FROM range({min(BACKTEST_STEPS)}, {max(BACKTEST_STEPS) + 1}) t(k
 lv AS (
   SELECT b.*, ks.k, CASE WHEN b.oldest_week >= ks.k THEN (CASE ks.k {level_by_k} END) * b.factor END AS y
   FROM base b, ks
-),
+)"""
+
+
+def _backtest_sql(by: tuple[str, ...] = ()) -> str:
+    settings = DEFAULT_SETTINGS
+    keys = "".join(f"{c}, " for c in by)
+    actual_by = " ".join(f"WHEN {w} THEN sales_{w}" for w in range(max(BACKTEST_STEPS)))
+    mults = ", ".join(f"({j}, {m!r})" for j, m in enumerate(settings.horizon, start=1))
+    return f"""{_past_levels_sql(by)},
 pw AS (
   SELECT {keys}lv.k, h.j, lv.y * h.m AS forecast,
          CASE lv.k - h.j {actual_by} END AS actual
@@ -239,6 +282,19 @@ FROM pw GROUP BY {keys}k, j"""
 BACKTEST_RULE_FORECAST_SQL = _backtest_sql()
 BACKTEST_RULE_FORECAST_BY_CATEGORY_SQL = _backtest_sql(("cat_level1_id",))
 
+_SOLD_AFTER_SQL = " ".join(
+    f"WHEN {k} THEN " + " + ".join(f"sales_{k - j}" for j in range(1, 6)) for k in BACKTEST_STEPS
+)
+
+SAFETY_STOCK_SQL = f"""{_past_levels_sql()},
+errors AS (
+  SELECT sku_id, count(*) AS anchors, sqrt(avg(power(y * 6.975 - (CASE k {_SOLD_AFTER_SQL} END), 2))) AS error_rms
+  FROM lv WHERE y IS NOT NULL GROUP BY sku_id
+)
+SELECT sku_id, {level_sql('score')} * factor * 6.975 AS forecast, CAST(coalesce(anchors, 0) AS INTEGER) AS anchors,
+       error_rms, 1.645 * error_rms AS safety_stock
+FROM base LEFT JOIN errors USING (sku_id)"""
+
 __all__ = [
     "level_rows",
     "season_adjusted_level",
@@ -247,4 +303,5 @@ __all__ = [
     "forecast_by_brand",
     "backtest_rule_forecast",
     "backtest_rule_forecast_by_category",
+    "safety_stock",
 ]
