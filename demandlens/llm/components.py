@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star passes.
 
-Each pass is a grouped minimum joined back to the edges, so a node with very
-many neighbours costs one partial minimum per task and a join that Spark can
-split. Edges are written to the shared folder after every round.
+Each pass is a grouped minimum joined back to the edges. The minimum is combined
+before the shuffle; in the join, the edges of one node, pairs of ids, stream
+through one task. Edges are written to the shared folder after every round.
 """
 
 from __future__ import annotations
