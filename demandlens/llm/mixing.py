@@ -4,9 +4,14 @@
    ``max_passes`` times its size; what it cannot give is shared by the others.
 2. Quotas: every shard has the same number of equal blocks. Sainte-Lague
    apportionment gives them to the sources with the highest quotients
-   ``target / (2 k + 1)``, so each source has a whole number of blocks per shard.
-3. Selection: the words of a source, its documents in a seeded order, are cut
-   into blocks, and a seeded permutation picks the blocks that fill the quota.
+   ``target / (2 k + 1)``, so each source has a whole number of blocks per shard,
+   but never more than its target holds.
+3. Rests: what the quotas leave of the targets is laid end to end, source after
+   source, and cut into one equal part per shard. So every source gives its
+   target to the word, however small it is.
+4. Selection: the words of a source, its documents in a seeded order, are cut
+   into blocks. A seeded permutation puts the blocks in line, and the source
+   gives the words from the start of that line, more than once round if needed.
 
 Only the summary of one row per source is ranked as a whole. The running word
 counts that place a document in its source are built from sums over 4,096
@@ -90,7 +95,8 @@ def mix_sources(
 
     Returns ``(id, size, source, source_size, target, taken, pieces)``. A piece
     ``(shard, first_word, n_words)`` is a run of words that one shard gets;
-    ``taken`` is the sum of their lengths. Null texts and texts without words
+    ``taken`` is the sum of their lengths, and over a source it is the target
+    rounded to whole words. Null texts and texts without words
     have size 0 and no piece. Null sources are a source of their own. Rows that
     repeat an id are separate documents. Other columns are ignored.
     """
@@ -110,28 +116,53 @@ def mix_sources(
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     block = max(1, -(-int(share * total) // (shards * blocks_per_shard)))
     targets = stage(source_targets(sources.withColumn("weight", weights.cast("double")), F.lit(share * total), max_passes), "targets")
-    quotas = apportion(targets, round(share * total / (shards * block)))
-    quotas = quotas.withColumn("blocks", F.ceil(F.col("source_size") / block)).drop("weight")
+    quotas = apportion(targets, round(share * total / (shards * block))).drop("weight")
+    quotas = quotas.withColumn("wanted", F.round("target").cast("long"))
+    quotas = quotas.withColumn("quota", F.least("quota", F.floor(F.col("wanted") / (shards * block))))
+    rest = F.col("wanted") - F.col("quota") * shards * block
+    upto = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
+    quotas = quotas.withColumns({"rest_start": F.sum(rest).over(upto) - rest, "part": F.greatest(F.lit(1), F.ceil(F.sum(rest).over(Window.partitionBy()) / shards))})
     quotas = stage(quotas.withColumnRenamed("source", "name"), "quotas")
 
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     placed = slices.select("source", "slice", F.coalesce(F.sum("slice_size").over(before), F.lit(0)).alias("slice_start"))
-    placed = placed.join(quotas, F.col("source").eqNullSafe(F.col("name"))).select("source_no", "slice", "slice_start", "source_size", "target", "quota", "blocks", F.col("source").alias("name"))
+    placed = placed.join(quotas, F.col("source").eqNullSafe(F.col("name"))).select("source_no", "slice", "slice_start", "source_size", "target", "wanted", "quota", "rest_start", "part", F.col("source").alias("name"))
     rows = sizes.join(placed.withColumnRenamed("slice", "slice_no"), F.col("source").eqNullSafe(F.col("name")) & (F.col("slice") == F.col("slice_no")))
     inside = Window.partitionBy("source_no", "slice").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("start", F.col("slice_start") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
 
     start, end = F.col("start"), F.col("start") + F.col("size")
-    seats = F.least(F.col("quota") * shards, max_passes * F.col("blocks"))
+    full_blocks = F.floor(F.col("source_size") / block)
+    in_quotas = F.col("quota") * shards * block
 
-    def pieces_of(number: Column) -> Column:
-        """The pieces of the document that lie in a block, one for each time the block is taken."""
+    def runs_of(number: Column) -> Column:
+        """The document's words in a block, with their place in the source's line for each time round."""
         first, last = F.greatest(start, number * block), F.least(end, (number + 1) * block)
-        drawn = F.pmod(number * F.lit(_PRIME) + F.abs(F.hash(F.lit(seed), "source_no")), F.col("blocks"))
-        turns = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda turn: drawn + turn * F.col("blocks")), lambda seat: seat < seats)
-        return F.transform(turns, lambda seat: F.struct(F.floor(seat / F.col("quota")).cast("int").alias("shard"), (first - start).alias("first_word"), (last - first).alias("n_words")))
+        drawn = F.pmod(number * F.lit(_PRIME) + F.abs(F.hash(F.lit(seed), "source_no")), F.greatest(full_blocks, F.lit(1)))
+        # The short block at the end of a source stays last, so that all others begin at whole blocks.
+        place = F.when(number < full_blocks, drawn).otherwise(number) * block + first - number * block
+        turns = F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda turn: place + turn * F.col("source_size"))
+        return F.transform(turns, lambda low: F.struct((first - start).alias("first_word"), low.alias("low"), F.least(low + last - first, F.col("wanted")).alias("high")))
 
-    pieces = F.when(F.col("size") > 0, F.flatten(F.transform(F.sequence(F.floor(start / block), F.floor((end - 1) / block)), pieces_of))).otherwise(F.array())
+    def part_at(place: Column) -> Column:
+        """The part of the line that holds a place: one per shard for the quotas, then one per shard for the rests."""
+        return F.when(place < in_quotas, F.floor(place / F.greatest(F.col("quota") * block, F.lit(1)))).otherwise(shards + F.floor((place - in_quotas + F.col("rest_start")) / F.col("part")))
+
+    def part_start(part: Column) -> Column:
+        return F.when(part < shards, part * F.col("quota") * block).otherwise(in_quotas + F.greatest((part - shards) * F.col("part") - F.col("rest_start"), F.lit(0)))
+
+    def pieces_of(run: Column) -> Column:
+        """The run, cut where one shard's part of the line ends."""
+
+        def piece(part: Column) -> Column:
+            low, high = F.greatest(run["low"], part_start(part)), F.least(run["high"], part_start(part + 1))
+            return F.struct((part % shards).cast("int").alias("shard"), (run["first_word"] + low - run["low"]).alias("first_word"), (high - low).alias("n_words"))
+
+        return F.transform(F.sequence(part_at(run["low"]), part_at(run["high"] - 1)), piece)
+
+    runs = F.flatten(F.transform(F.sequence(F.floor(start / block), F.floor((end - 1) / block)), runs_of))
+    pieces = F.flatten(F.transform(F.filter(runs, lambda run: run["low"] < run["high"]), pieces_of))
+    pieces = F.when(F.col("size") > 0, F.filter(pieces, lambda piece: piece["n_words"] > 0)).otherwise(F.array())
     rows = rows.select("id", "size", "source", "source_size", "target", pieces.alias("pieces"))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, piece: total + piece["n_words"])
     return rows.select("id", "size", "source", "source_size", "target", taken.alias("taken"), "pieces")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -150,6 +151,24 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(repr, mixed)) == sorted(map(repr, mix_sources(doc_frame(spark, rows), weight).collect()))
 
 
+def test_mix_gives_small_sources_their_targets(spark):
+    """One source of 0.001% of all words, and more sources than a shard has blocks."""
+    texts = [("large", "w " * 1000)] * 200 + [("tiny", "w w")] + [(f"small{n}", "w w w") for n in range(5000)]
+    rows = [(i, text, source) for i, (source, text) in enumerate(texts)]
+    mixed = mix_sources(doc_frame(spark, rows), F.lit(1)).collect()
+    taken, targets, shards = Counter(), {}, Counter()
+    for r in mixed:
+        taken[r["source"]] += r["taken"]
+        targets[r["source"]] = r["target"]
+        times = Counter(w for p in r["pieces"] for w in range(p["first_word"], p["first_word"] + p["n_words"]))
+        assert all(0 <= w < r["size"] and n <= 2 for w, n in times.items())
+        for p in r["pieces"]:
+            shards[p["shard"]] += p["n_words"]
+    assert targets["tiny"] == 4 and targets["small7"] == 6
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+    assert len(shards) == 8 and max(shards.values()) - min(shards.values()) <= 8
+
+
 def test_mix_of_nothing(spark):
     assert mix_sources(doc_frame(spark, []), F.lit(1)).count() == 0
     assert mix_sources(doc_frame(spark, [(1, None, None)]), F.lit(1)).collect()[0]["taken"] == 0
