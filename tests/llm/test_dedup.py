@@ -107,6 +107,27 @@ def test_repeated_passages_of_repeated_rows(spark):
     assert sorted(r["text"] for r in rows if r["id"] == 3) == [""]
 
 
+def test_repeated_passages_inside_lines(spark):
+    """Passages of 51 and more words, in one line or broken elsewhere, are found and the rest stays."""
+    rng = random.Random(4)
+    passages = [[f"p{n}w{i}" for i in range(51 + 7 * n)] for n in range(12)]
+    texts = [(n, " ".join(p)) for n, p in enumerate(passages)]
+    for n in range(60):
+        own = [f"own{n}w{i}" for i in range(rng.randrange(80))]
+        at = rng.randrange(len(own) + 1)
+        text = own[:at] + passages[n % 12] + own[at:]
+        texts.append((100 + n, "".join(w + (rng.choice((" ", " ", "\n")) if n % 3 == 0 else " ") for w in text)))
+    got = {r["id"]: r for r in remove_repeated_passages(frame(spark, texts)).collect()}
+    for i, text in texts:
+        left = got[i]["text"].split()
+        if i < 100:
+            assert got[i]["text"] == text
+            continue
+        assert [w for w in left if w[0] == "o"] == [w for w in text.split() if w[0] == "o"]
+        assert sum(w[0] == "p" for w in left) <= 50 and len(left) <= len(text.split()) - 26
+        assert got[i]["n_lines"] == text.count("\n") + 1 and 0 <= got[i]["removed_lines"] <= got[i]["n_lines"]
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(3)
     items = [(n, " ".join(words(rng, rng.randrange(15, 70)))) for n in range(30)] + [(30, None), (31, ""), (32, "Tiny item")]
