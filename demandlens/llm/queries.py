@@ -41,7 +41,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     response = F.col("response")
     pages = captures.select("capture", page_id.alias("page_id"), response["payload_bytes"].alias("payload_bytes"), response["payload_digest"].alias("payload_digest"), response["type"].alias("record_type"), response["refers_to"].alias("refers"))
     pages = stage(pages, "captures")
-    full = pages.where("record_type = 'response'").select(F.col("capture").alias("refers"), F.col("page_id").alias("refers_to"))
+    full = pages.where("record_type = 'response'").select(F.col("capture").alias("refers"), F.col("page_id").alias("refers_to")).distinct()
     return pages.join(full, "refers", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -32,8 +32,9 @@ def payload_digest(payload: bytes) -> str:
     return b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _response_id(capture_id) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'capture:{capture_id}')}>"
+def _response_id(capture_id, digest: str) -> str:
+    """The record id of a response: fixed by the capture's id and payload, or new where the id is null."""
+    return f"<urn:uuid:{uuid.uuid4() if capture_id is None else uuid.uuid5(uuid.NAMESPACE_URL, f'capture:{capture_id}:{digest}')}>"
 
 
 def _record(kind: str, record_id: str, uri: str, date: str, content_type: str, block: bytes, **fields: str) -> bytes:
@@ -48,14 +49,15 @@ def _record(kind: str, record_id: str, uri: str, date: str, content_type: str, b
 def _capture(capture_id, uri: str | None, payload: bytes, refers_to, date: str) -> Iterator[bytes]:
     """The request, response or revisit, and metadata records of a capture."""
     uri = "".join((uri or "").split()) or "urn:unknown"
-    response = _response_id(capture_id)
+    digest = payload_digest(payload)
+    response = _response_id(capture_id, digest)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    fields = {"Payload_Digest": f"sha1:{payload_digest(payload)}"}
+    fields = {"Payload_Digest": f"sha1:{digest}"}
     message = "application/http; msgtype="
     if refers_to is None:
         yield _record("response", response, uri, date, message + "response", http + payload, **fields)
     else:
-        yield _record("revisit", response, uri, date, message + "response", http, Profile=_IDENTICAL, Refers_To=_response_id(refers_to), **fields)
+        yield _record("revisit", response, uri, date, message + "response", http, Profile=_IDENTICAL, Refers_To=_response_id(refers_to, digest), **fields)
     yield _record("request", f"<urn:uuid:{uuid.uuid4()}>", uri, date, message + "request", b"GET / HTTP/1.1\r\n\r\n", Concurrent_To=response)
     about = "" if capture_id is None else f"capture-id: {capture_id}\r\n"
     yield _record("metadata", f"<urn:uuid:{uuid.uuid4()}>", uri, date, "application/warc-fields", about.encode(), Concurrent_To=response)
@@ -89,16 +91,17 @@ def write_archives(pages: DataFrame, id_column: str = "page_id", url_column: str
 
     Of rows with equal payloads, the one with the smallest id is written in
     full. A null payload is empty, a null address ``urn:unknown``. Rows that
-    repeat an id are captures of their own. Rows with a null id are written in
-    full. An empty table gives no archive. Other columns are ignored.
+    repeat an id with another payload are captures of their own; those equal in
+    both share a response id. Rows with a null id are written in full, each with
+    a response id of its own. An empty table gives no archive. Other columns are ignored.
     """
     folder = new_shared_folder(pages.sparkSession, "warc")
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
-    captures = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"))
-    digests = stage(captures.where("id is not null").select("id", F.sha1("payload").alias("digest")), "digests")
+    captures = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest"))
+    digests = stage(captures.where("id is not null").select("id", "digest"), "digests")
     shared = stage(digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last").select("digest", "first"), "payloads")
-    revisits = stage(digests.join(shared, "digest").where("id <> first").select(F.col("id").alias("revisit"), "first").distinct(), "revisits")
-    rows = captures.join(revisits, F.col("id") == F.col("revisit"), "left").select("id", "url", "payload", "first")
+    revisits = stage(digests.join(shared, "digest").where("id <> first").select(F.col("id").alias("revisit"), F.col("digest").alias("revisit_digest"), "first").distinct(), "revisits")
+    rows = captures.join(revisits, (F.col("id") == F.col("revisit")) & (F.col("digest") == F.col("revisit_digest")), "left").select("id", "url", "payload", "first")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     return stage(rows.mapInArrow(_writer(folder, date), "uri string"), "archives")
 

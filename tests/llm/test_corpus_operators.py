@@ -41,6 +41,16 @@ def test_archives_odd_rows(spark):
     assert warc.assemble_captures(warc.read_records(warc.write_archives(repeated))).count() == 3
 
 
+def test_archives_of_repeated_and_null_ids(spark):
+    pages = [(1, "u", "a"), (2, "u", "a"), (2, "u", "b"), (3, "u", "b"), (None, "u", "c"), (None, "u", "d")]
+    captures = warc.assemble_captures(warc.read_records(warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string")))).collect()
+    assert len(captures) == 6 and all(len(c["requests"]) == len(c["metadata"]) == 1 for c in captures)
+    full = {bytes(c["response"]["payload"]): c["capture"] for c in captures if c["response"]["type"] == "response"}
+    assert set(full) == {b"a", b"b", b"c", b"d"}
+    revisits = {(c["metadata"][0]["fields"]["capture-id"], c["response"]["refers_to"]) for c in captures if c["response"]["type"] == "revisit"}
+    assert revisits == {("2", full[b"a"]), ("3", full[b"b"])}
+
+
 def test_orphan_records_get_a_row(spark):
     columns = "record_id string, type string, concurrent_to string"
     records = spark.createDataFrame([("a", "response", None), ("b", "request", "a"), ("c", "metadata", "b"), ("d", "metadata", "gone"), ("e", "warcinfo", None)], columns)
