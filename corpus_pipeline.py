@@ -28,8 +28,13 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the labels know."""
+    """Drop documents without letters and those in no language that the labels know.
+
+    Without any label no language is known, and only documents without letters are dropped.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language_of(model)("text")["score"] >= LEAST_SCORE)
 
 

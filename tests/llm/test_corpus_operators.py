@@ -184,6 +184,13 @@ def test_mix_of_nothing(spark):
     assert mix_sources(doc_frame(spark, [(1, None, None)]), F.lit(1)).collect()[0]["taken"] == 0
 
 
+def test_unlabelled_documents_pass_the_language_stage(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "abc def", None), (2, "ü", None), (3, "12 !", None), (4, "", None), (5, None, None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_pipeline_keeps_columns(spark, small_dir):
     import corpus_pipeline
 
