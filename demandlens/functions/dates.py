@@ -51,6 +51,11 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(t) / 86400).cast("int"))
 
 
+def end_of_day(day: dt.date) -> dt.datetime:
+    """The last microsecond of a UTC day."""
+    return dt.datetime.combine(day, dt.time.max, dt.timezone.utc)
+
+
 def days_between(later: Column | str | dt.date, earlier: Column | str) -> Column:
     a = F.lit(later) if isinstance(later, dt.date) else (F.col(later) if isinstance(later, str) else later)
     b = F.col(earlier) if isinstance(earlier, str) else earlier

@@ -23,6 +23,7 @@ from demandlens.operators.sales import counted_sales, sku_sales_pivot
 from demandlens.operators.series import level_column
 from demandlens.plans.sql_fragments import (
     COUNTED_SALES_CTE,
+    SEASON_SQL,
     TARGET_GOODS_CTE,
     level_sql,
     sales_pivot_cte,
@@ -77,7 +78,7 @@ def forecast_by_brand(spark: SparkSession, data_dir: str, settings: ForecastSett
 BACKTEST_STEPS = tuple(range(5, 13))
 
 
-def _weekly_history(spark: SparkSession, data_dir: str, weeks: int, settings: ForecastSettings, by: Sequence[str] = ()) -> DataFrame:
+def weekly_history(spark: SparkSession, data_dir: str, weeks: int, settings: ForecastSettings, by: Sequence[str] = ()) -> DataFrame:
     """Per target SKU: its oldest week with a record, season factor and units ``s`` of weeks 0..weeks-1.
 
     Both series columns are NULL for a SKU without any counted record.
@@ -99,10 +100,10 @@ def _weekly_history(spark: SparkSession, data_dir: str, weeks: int, settings: Fo
     )
 
 
-def _level_at(k: Column | int, settings: ForecastSettings) -> Column:
-    """Decayed level at the anchor ``k`` weeks back, from the weekly units ``s``."""
+def level_at(k: Column | int, settings: ForecastSettings, series: str = "s") -> Column:
+    """Decayed level at the anchor ``k`` weeks back, from an array of weekly units."""
     coefs, det = level_coefficients(settings.history_weeks, 0, tuple(settings.score_level_weights))
-    terms = [F.lit(c) * F.get(F.col("s"), F.lit(j) + k) for j, c in enumerate(coefs) if c]
+    terms = [F.lit(c) * F.get(F.col(series), F.lit(j) + k) for j, c in enumerate(coefs) if c]
     return reduce(Column.__add__, terms).cast("double") / F.lit(float(settings.level_divisor * det))
 
 
@@ -126,11 +127,16 @@ def backtest_rule_forecast(
     value, falls in the NULL group.
     """
     by = list(by)
-    rows = _weekly_history(spark, data_dir, max(steps) + settings.history_weeks, settings, by)
+    rows = weekly_history(spark, data_dir, max(steps) + settings.history_weeks, settings, by)
     k = F.col("k")
     by_anchor = rows.select("*", F.explode(F.array(*[F.lit(x) for x in steps])).alias("k"))
-    y = F.when(F.col("oldest_week") >= k, _level_at(k, settings) * F.col("factor"))
+    y = F.when(F.col("oldest_week") >= k, level_at(k, settings) * F.col("factor"))
     scored = by_anchor.select(*by, "k", y.alias("y"), "s").where(F.col("y").isNotNull())
+    return forecast_errors(scored, settings, by)
+
+
+def forecast_errors(scored: DataFrame, settings: ForecastSettings, by: Sequence[str] = ()) -> DataFrame:
+    """Errors of weekly levels ``y`` at anchors ``k`` against the units ``s`` of main weeks 0.., per (k, j)."""
     horizon = F.array(
         *[F.struct(F.lit(j).alias("j"), F.lit(m).alias("m")) for j, m in enumerate(settings.horizon, start=1)]
     )
@@ -185,10 +191,10 @@ def safety_stock(
     shuffled beyond the weekly sums. A SKU without past anchors has no error
     and no safety stock, one without any record has no forecast either.
     """
-    rows = _weekly_history(spark, data_dir, max(steps) + settings.history_weeks, settings)
+    rows = weekly_history(spark, data_dir, max(steps) + settings.history_weeks, settings)
 
     def forecast(k: int) -> Column:
-        return _level_at(k, settings) * F.col("factor") * F.lit(sum(settings.horizon))
+        return level_at(k, settings) * F.col("factor") * F.lit(sum(settings.horizon))
 
     def squared_error(k: int) -> Column:
         sold = reduce(Column.__add__, [F.get(F.col("s"), F.lit(k - j)) for j in range(1, len(settings.horizon) + 1)])
@@ -203,11 +209,9 @@ def safety_stock(
 
 # Checking SQL (DuckDB): the same results stated in SQL.
 
-_SEASON_SQL = "CASE WHEN goods_season = 4 THEN 0.5 WHEN goods_season IN (1, 2, 3) THEN 0.9 ELSE 1.0 END"
-
 _LEVEL_ROWS_SQL = f"""WITH {COUNTED_SALES_CTE}, {sales_pivot_cte()}, {TARGET_GOODS_CTE},
 lr AS (
-  SELECT tg.sku_id, tg.goods_id, g.brand_id, g.goods_season, {_SEASON_SQL} AS factor,
+  SELECT tg.sku_id, tg.goods_id, g.brand_id, g.goods_season, {SEASON_SQL} AS factor,
          {level_sql('score', prefix='p.')} AS level
   FROM target_goods tg LEFT JOIN sales_pivot p ON tg.sku_id = p.sku_id LEFT JOIN goodsinfo g ON tg.goods_id = g.goods_id
 ),
@@ -250,7 +254,7 @@ def _past_levels_sql(by: tuple[str, ...] = ()) -> str:
     return f"""WITH {COUNTED_SALES_CTE}, {sales_pivot_cte(span)}, {TARGET_GOODS_CTE},
 oldest AS (SELECT sku_id, max(own_week) AS oldest_week FROM counted GROUP BY sku_id),
 base AS (
-  SELECT tg.sku_id, {goods_keys}o.oldest_week, {_SEASON_SQL} AS factor, {", ".join(f"p.sales_{w}" for w in range(span))}
+  SELECT tg.sku_id, {goods_keys}o.oldest_week, {SEASON_SQL} AS factor, {", ".join(f"p.sales_{w}" for w in range(span))}
   FROM target_goods tg LEFT JOIN sales_pivot p ON tg.sku_id = p.sku_id
   LEFT JOIN oldest o ON tg.sku_id = o.sku_id LEFT JOIN goodsinfo g ON tg.goods_id = g.goods_id
 ),
@@ -297,6 +301,9 @@ FROM base LEFT JOIN errors USING (sku_id)"""
 
 __all__ = [
     "level_rows",
+    "weekly_history",
+    "level_at",
+    "forecast_errors",
     "season_adjusted_level",
     "rule_based_forecast",
     "forecast_by_goods",

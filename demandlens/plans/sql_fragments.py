@@ -85,6 +85,9 @@ target_goods AS (
   SELECT t.sku_id, k.goods_id FROM forecast_targets t LEFT JOIN known k ON t.sku_id = k.sku_id
 )"""
 
+# Season factor of a goodsinfo row; 1 where there is none.
+SEASON_SQL = "CASE WHEN goods_season = 4 THEN 0.5 WHEN goods_season IN (1, 2, 3) THEN 0.9 ELSE 1.0 END"
+
 CAT_PATH_SQL = " || '_' || ".join(
     f"coalesce(CAST(cat_level{i}_id AS VARCHAR), 'nan')" for i in range(1, 6)
 )

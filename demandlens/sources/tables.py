@@ -72,16 +72,21 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The Parquet form of a raw input, or the CSV form where only that exists."""
+    path, csv_path = table_path(data_dir, name), table_path(data_dir, name, "csv")
+    return csv_path if not path_exists(spark, path) and path_exists(spark, csv_path) else path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw input: ``<data_dir>/<name>.parquet``, else ``<data_dir>/<name>.csv``.
 
     Either may be one file or a folder of part files; the CSV form must be
     headed.
     """
-    path = table_path(data_dir, name)
-    csv_path = table_path(data_dir, name, "csv")
-    if not path_exists(spark, path) and path_exists(spark, csv_path):
-        return read_csv_table(spark, csv_path, name)
+    path = table_location(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv_table(spark, path, name)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

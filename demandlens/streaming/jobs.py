@@ -172,6 +172,42 @@ def goods_traffic_state(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_updates(spark, out_dir, ["goods_id", "own_week"])
 
 
+# Silent goods ---------------------------------------------------------------
+
+# Days without traffic after which a goods counts as silent.
+SILENT_DAYS = 14
+
+
+def start_silent_goods(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Per goods with new traffic: its newest day, and every pause of two weeks or more before it.
+
+    The state store keeps the days on which each goods had traffic, a number
+    per goods and day. So rows may come late, repeated and in any order: one that
+    falls into a pause ends or splits it.
+    """
+    days = feed_stream(spark, landing_dir, TRAFFIC).select("goods_id", F.unix_date(compact_date("data_date")).alias("day"))
+    seen = days.where(F.col("day").isNotNull()).groupBy("goods_id").agg(F.sort_array(F.collect_set("day")).alias("days"))
+    following = F.transform("days", lambda day, i: F.struct(day.alias("last_day"), F.get("days", i + 1).alias("resumed")))
+    pauses = F.filter(following, lambda p: p["resumed"] - p["last_day"] > SILENT_DAYS)
+    return _start(seen.select("goods_id", F.array_max("days").alias("newest"), pauses.alias("pauses")), out_dir, checkpoint_dir)
+
+
+def silent_goods_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per silence so far: its last day with traffic, the day traffic resumed (if it has) and its length.
+
+    Whether a goods is silent now depends on the newest day of all goods, so
+    that is settled here and needs no update of goods without new rows.
+    """
+    goods = latest_updates(spark, out_dir, ["goods_id"])
+    newest = goods.agg(F.max("newest")).first()[0]
+    lasting = F.when(F.lit(newest) - F.col("newest") >= SILENT_DAYS, F.array(F.struct(F.col("newest").alias("last_day"), F.lit(None).cast("int").alias("resumed"))))
+    every = F.concat("pauses", F.coalesce(lasting, F.array().cast("array<struct<last_day:int,resumed:int>>")))
+    silent = F.coalesce(F.col("resumed") - 1, F.lit(newest)) - F.col("last_day")
+    return goods.select("goods_id", F.inline(every)).select(
+        "goods_id", F.date_from_unix_date("last_day").alias("last_day"), F.date_from_unix_date("resumed").alias("resumed"), silent.cast("int").alias("silent_days")
+    )
+
+
 # Late sales report ----------------------------------------------------------
 
 def _unique_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -267,6 +303,8 @@ __all__ = [
     "decayed_level_state",
     "start_goods_traffic",
     "goods_traffic_state",
+    "start_silent_goods",
+    "silent_goods_state",
     "start_late_sales_report",
     "late_sales_report_state",
     "start_sales_quarantine",

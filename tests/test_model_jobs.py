@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -106,4 +107,21 @@ def test_backtest_actuals_match_brute_force(spark, small_dir):
         assert (r.skus, r.actual) == (want["skus"][0], want["actual"][0])
         assert (r.skus, r.actual) == tuple(rule.loc[(r.k, r.j), ["skus", "actual"]])
         assert r.abs_error >= abs(r.forecast - r.actual) - 1e-6
-        assert str(r.anchor) == str(DEFAULT_SETTINGS.anchor - __import__("datetime").timedelta(days=7 * r.k))
+        assert str(r.anchor) == str(DEFAULT_SETTINGS.anchor - dt.timedelta(days=7 * r.k))
+
+
+def test_backtest_sees_only_what_was_loaded_by_the_anchor(spark, small_dir):
+    """Units and SKUs known at an anchor are those of the feed cut off at the end of that day."""
+    paths = M.JobPaths(new_work_dir(spark, "as-known"))
+    M.prepare(spark, small_dir, paths)
+    at = DEFAULT_SETTINGS.at_anchor(dt.date(2018, 2, 9))
+    table = M.anchor_table(spark, small_dir, paths, at.anchor, at, as_known=True)
+    got = table.agg(F.count("sales_0"), F.sum("sales_0"), F.sum("sales_3")).first()
+    cut = COUNTED_SALES_CTE.replace("FROM goodsale", "FROM goodsale WHERE load_time < TIMESTAMPTZ '2018-02-10 00:00:00+00'")
+    want = duck(
+        f"""WITH {cut}, known AS (SELECT * FROM counted SEMI JOIN forecast_targets USING (sku_id) WHERE data_date <= DATE '2018-02-09')
+        SELECT count(DISTINCT sku_id), sum(goods_num) FILTER (WHERE data_date > DATE '2018-02-02'),
+               sum(goods_num) FILTER (WHERE data_date BETWEEN DATE '2018-01-13' AND DATE '2018-01-19') FROM known""",
+        small_dir,
+    )
+    assert tuple(got) == tuple(int(v) for v in want.iloc[0])

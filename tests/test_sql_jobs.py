@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import pytest
 
-from demandlens.plans import curation, frames, reports, rule_forecast
+from demandlens.plans import curation, frames, history, insights, planning, refresh, reports, rule_forecast
 from tests.oracle import compare
 
-MODULES = (frames, reports, rule_forecast, curation)
+MODULES = (frames, reports, rule_forecast, curation, history, planning, insights, refresh)
 
 
 def _jobs():
@@ -31,7 +31,7 @@ JOBS = _jobs()
 
 
 def test_every_plans_module_has_jobs():
-    assert len(JOBS) >= 44
+    assert len(JOBS) >= 52
 
 
 @pytest.mark.parametrize("job, sql", JOBS)

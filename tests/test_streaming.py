@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demandlens.config import DEFAULT_SETTINGS
 from demandlens.operators.sales import counted_sales, weekly_sku_sales
 from demandlens.session import new_work_dir
-from demandlens.sources.tables import SALES, SCHEMAS
+from demandlens.sources.tables import SALES, SCHEMAS, TRAFFIC
 from demandlens.streaming import jobs as J
 
 T0 = dt.datetime(2018, 3, 1, 8, 0, 0)
@@ -116,3 +116,17 @@ def test_a_file_that_lands_weeks_late_is_counted_once(spark):
     report = {r["data_date"].isoformat(): r["n_rows"] for r in J.late_sales_report_state(spark, out).collect()}
     assert report == {"2018-03-01": 1, "2018-02-09": 1}
     assert [r["sku_id"] for r in J.quarantine_state(spark, rejected).collect()] == ["SK9"]
+
+
+def test_silences_do_not_depend_on_the_order_of_traffic(spark):
+    landing, out, checkpoint = (new_work_dir(spark, n) for n in ("landing", "silent-out", "silent-checkpoint"))
+    day = lambda goods, d: (int(f"2018{d:04d}"), goods, None, 0, 0, 0, 1)
+    # Made-up traffic: a pause that a late row splits, one that lasts, one a day too short, and a date that doesn't exist.
+    batches = [[day("split", 101), day("split", 228), day("gone", 105), day("short", 101)], [day("split", 228), day("split", 120), day("short", 115), day("gone", 231)], [day("short", 128)]]
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMAS[TRAFFIC]).write.mode("append").parquet(landing)
+        query = J.start_silent_goods(spark, landing, out, checkpoint)
+        query.processAllAvailable()
+        query.stop()
+    got = {(r["goods_id"], str(r["last_day"]), str(r["resumed"]), r["silent_days"]) for r in J.silent_goods_state(spark, out).collect()}
+    assert got == {("split", "2018-01-01", "2018-01-20", 18), ("split", "2018-01-20", "2018-02-28", 38), ("gone", "2018-01-05", "None", 54), ("short", "2018-01-28", "None", 31)}
