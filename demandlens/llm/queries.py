@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm import ball_tree, decontamination, language_id, line_dedup, minhash_dedup, mixing, sharding, token_counts, token_store, warc
+from demandlens.llm import ball_tree, decontamination, language_id, line_dedup, minhash_dedup, mixing, quality_rules, sharding, token_alignment, token_counts, token_store, vector_coding, warc
 from demandlens.llm.storage import stage
 
 TOKENIZER = "word_bpe_49k.json"
@@ -107,3 +107,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 150% of the corpus takes from every document."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"), repeating_weights(F.col("source_no")))
     return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "pieces")
+
+
+# Shorter texts, and those with a larger share of repeated words, are rejected in any case.
+LEAST_WORDS = 50
+MOST_REPEATED_PERCENT = 50
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are good enough to keep, by fixed rules and by thresholds proven on labelled ones."""
+    measured = stage(quality_rules.measure_texts(_table(spark, data_dir, "documents")), "measured-texts")
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    labels = _table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"))
+    judged = quality_rules.judge(measured, quality_rules.fit_cutoffs(measured.where(~failed), labels))
+    kept = ~failed & (F.size("rejected_by") == 0)
+    base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select(F.col("id").alias("doc_id"), *base, failed.alias("base_failed"), kept.alias("kept"), "rejected_by")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compressed codes of all embeddings, with their errors and those of all vectors of the same label."""
+    coded, codebooks = vector_coding.compress_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label")
+    coded = stage(coded, "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    rows = coded.join(errors, F.col("label").eqNullSafe(F.col("of")), "left")
+    return rows.select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(vector_coding.codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs of tokens are."""
+    found = token_alignment.align_tokens(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return found.withColumnRenamed("id", "doc_id")
