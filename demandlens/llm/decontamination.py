@@ -24,8 +24,6 @@ RADIUS = 19
 # Bit ranges of the fingerprint's blocks: (first bit, number of bits).
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 FLIPS = RADIUS // len(BLOCKS)
-# Rows of benchmark shingles, about 50 bytes each, up to which they are sent to every task.
-BROADCAST_ROWS = 1_000_000
 
 
 def _shingles(texts: DataFrame) -> DataFrame:
@@ -91,14 +89,19 @@ def find_benchmark_passages(
     items = _shingles(benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text"))).where("hashes is not null")
     items = stage(items.groupBy("hashes").agg(F.collect_set("item_id").alias("item_ids")).select(F.xxhash64("hashes", F.size("hashes")).alias("item"), "hashes", "item_ids"), "items")
     seeds = stage(items.select(F.size("hashes").alias("length"), F.posexplode("hashes").alias("at", "hash")).distinct(), "seeds")
-    if seeds.count() <= BROADCAST_ROWS:
-        seeds = F.broadcast(seeds)
 
-    texts = _shingles(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))).withColumnRenamed("hashes", "all")
+    # Only places and hashes meet the seeds. Texts with a common shingle are then taken up again to cut their windows.
+    keyed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"))
     # The outer form keeps Spark from testing the array's size in a filter that would compute it again.
-    places = texts.select("id", "all", F.posexplode_outer("all").alias("place", "hash"))
-    begin = F.greatest(F.least(F.col("place") - F.col("at"), F.size("all") - F.col("length")), F.lit(0))
-    found = places.join(seeds, "hash").select("id", begin.alias("begin"), "length", F.slice("all", begin + 1, F.col("length")).alias("hashes"))
+    places = _shingles(keyed).select("id", "key", F.size("hashes").alias("size"), F.posexplode_outer("hashes").alias("place", "hash"))
+    begin = F.greatest(F.least(F.col("place") - F.col("at"), F.col("size") - F.col("length")), F.lit(0))
+    starts = places.join(seeds, "hash").select("id", "key", F.struct(begin.alias("begin"), "length").alias("start"))
+    starts = stage(starts.groupBy("id", "key").agg(F.collect_set("start").alias("starts")), "starts")
+
+    own = starts.select(F.col("id").alias("of"), F.col("key").alias("of_key"), "starts")
+    held = keyed.join(own, F.col("id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("of_key"))).select("id", "starts", "text")
+    cut = _shingles(held).select("id", "hashes", F.inline("starts"))
+    found = cut.select("id", "begin", "length", F.slice("hashes", F.col("begin") + 1, F.col("length")).alias("hashes"))
     found = found.withColumn("window", F.xxhash64("hashes", F.size("hashes")))
     windows = stage(found.groupBy("id", "begin", "window").agg(F.first("hashes").alias("hashes")), "windows")
 

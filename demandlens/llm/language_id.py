@@ -11,7 +11,6 @@ bounded number of them per language, drawn by a seeded hash.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,14 +24,13 @@ DIMENSIONS = 1 << 16
 UNKNOWN = "und"
 # Texts per language from which the regression learns, on average; a fifth of them calibrate scores.
 TEXTS_PER_LANGUAGE = 1000
-_LETTER = re.compile(r"[^\W\d_]")
 _CHARS_AT_ONCE = 1 << 20
 # Term frequencies are shares of a text; times this, their gradients are of the order of one.
 SCALE = 100.0
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and _LETTER.search(text) is not None
+    return bool(text) and any(map(str.isalpha, text))
 
 
 def ngram_codes(text: str) -> Iterator[np.ndarray]:

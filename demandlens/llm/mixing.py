@@ -4,11 +4,12 @@
    ``max_passes`` times its size; what it cannot give is shared by the others.
 2. Quotas: every shard has the same number of equal blocks. Sainte-Lague
    apportionment gives them to the sources with the highest quotients
-   ``target / (2 k + 1)``, so each source has a whole number of blocks per shard,
-   but never more than its target holds.
-3. Rests: what the quotas leave of the targets is laid end to end, source after
-   source, and cut into one equal part per shard. So every source gives its
-   target to the word, however small it is.
+   ``target / (2 k + 1)``, so each source has a whole number of blocks per shard.
+   A source gives just these blocks where they are within a hundredth of its target.
+3. Rests: for small sources a block is too coarse, and full ones can't give more
+   than their limit. They keep the blocks that fit, and what is missing of their
+   targets is laid end to end, source after source, and cut into one equal
+   part per shard. So they give their targets to the word.
 4. Selection: the words of a source, its documents in a seeded order, are cut
    into blocks. A seeded permutation puts the blocks in line, and the source
    gives the words from the start of that line, more than once round if needed.
@@ -27,6 +28,8 @@ from demandlens.llm.storage import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 4096
+# Largest gap between quota and target, as a share of the target, at which the quota stands.
+NEAR = 0.01
 _PRIME = 2147483647
 
 
@@ -95,8 +98,8 @@ def mix_sources(
 
     Returns ``(id, size, source, source_size, target, taken, pieces)``. A piece
     ``(shard, first_word, n_words)`` is a run of words that one shard gets;
-    ``taken`` is the sum of their lengths, and over a source it is the target
-    rounded to whole words. Null texts and texts without words
+    ``taken`` is the sum of their lengths. Over a source it is its quota of whole
+    blocks, or the target rounded to whole words where the quota is not near it. Null texts and texts without words
     have size 0 and no piece. Null sources are a source of their own. Rows that
     repeat an id are separate documents. Other columns are ignored.
     """
@@ -117,7 +120,9 @@ def mix_sources(
     block = max(1, -(-int(share * total) // (shards * blocks_per_shard)))
     targets = stage(source_targets(sources.withColumn("weight", weights.cast("double")), F.lit(share * total), max_passes), "targets")
     quotas = apportion(targets, round(share * total / (shards * block))).drop("weight")
-    quotas = quotas.withColumn("wanted", F.round("target").cast("long"))
+    given = F.col("quota") * shards * block
+    stands = (F.abs(given - F.col("target")) <= NEAR * F.col("target")) & (given <= max_passes * F.col("source_size"))
+    quotas = quotas.withColumn("wanted", F.when(stands, given).otherwise(F.round("target").cast("long")))
     quotas = quotas.withColumn("quota", F.least("quota", F.floor(F.col("wanted") / (shards * block))))
     rest = F.col("wanted") - F.col("quota") * shards * block
     upto = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)

@@ -36,7 +36,7 @@ def repeating_weights(source_no: Column) -> Column:
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC, read the archives back and report each page's capture."""
     archives = warc.write_archives(_table(spark, data_dir, "pages"))
-    captures = warc.assemble_captures(warc.read_records(archives, with_payload=False))
+    captures = warc.assemble_captures(stage(warc.read_records(archives, with_payload=False), "records"))
     page_id = F.col("metadata")[0]["fields"]["capture-id"].cast("long")
     response = F.col("response")
     pages = captures.select("capture", page_id.alias("page_id"), response["payload_bytes"].alias("payload_bytes"), response["payload_digest"].alias("payload_digest"), response["type"].alias("record_type"), response["refers_to"].alias("refers"))

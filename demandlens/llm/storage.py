@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlens.session import new_work_dir
+from demandlens.session import hadoop_fs, new_work_dir
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -20,9 +20,10 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def new_shared_folder(spark: SparkSession, name: str) -> str:
-    """The URI of a new folder that the driver and every executor can reach."""
-    path = new_work_dir(spark, name)
-    return path if ":/" in path else f"file://{path}"
+    """The URI of a new folder that the driver and every executor can reach, on the file system that Spark uses for it."""
+    fs, path = hadoop_fs(spark, new_work_dir(spark, name))
+    scheme, _, rest = str(fs.makeQualified(path).toString()).partition(":")
+    return f"{scheme}:{rest}" if rest.startswith("//") else f"{scheme}://{rest}"
 
 
 def write_file(uri: str, parts) -> None:

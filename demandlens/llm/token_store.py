@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from demandlens.llm import elias_fano
 from demandlens.llm.storage import new_shared_folder, open_file, stage, write_file
-from demandlens.llm.word_tokenizer import WordIds, WordTokenizer
+from demandlens.llm.word_tokenizer import word_ids
 
 # Ids after which a file is closed.
 IDS_PER_FILE = 4_000_000
@@ -44,7 +44,7 @@ def _write(folder: str, doc_ids: list[int], ends: np.ndarray, tokens: np.ndarray
 
 def _writer(folder: str, tokenizer_path: str, end_id: int, ids_per_file: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(WordTokenizer(tokenizer_path))
+        words = word_ids(tokenizer_path)
         end = np.array([end_id], np.uint32)
         doc_ids, parts, size = [], [], 0
 

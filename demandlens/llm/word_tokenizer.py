@@ -2,20 +2,22 @@
 
 Many tokenizers drop white space and never join two words, so the ids of a
 text are the ids of its words in order. For these, every distinct word is
-encoded once per task process and then looked up. Other tokenizers encode
+encoded once per process, which all its tasks share, and then looked up. Other tokenizers encode
 whole texts.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-# Words kept in memory; at the limit, the kept words are dropped and gathered anew.
+# Words kept in memory, and their bytes; at either limit, the kept words are dropped and gathered anew.
 KEPT_WORDS = 1_000_000
+KEPT_BYTES = 64 * 2**20
 _PROBES = ("a b", " The  quick\tfox's 3,5\n", "é ü ñ", "x\n\ny ")
 # Words of Western European letters, with at most one full stop or comma.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
@@ -70,6 +72,7 @@ class WordIds:
         self._numbers: dict[bytes, int] = {}
         self._ids = np.empty(1 << 20, np.uint32)
         self._ends = np.zeros(KEPT_WORDS + 1, np.int64)
+        self._bytes = 0
 
     def _add(self, word: bytes) -> int:
         number = len(self._numbers)
@@ -81,6 +84,7 @@ class WordIds:
         self._ids[begin:end] = ids
         self._ends[number + 1] = end
         self._numbers[word] = number
+        self._bytes += len(word)
         return number
 
     def encode(self, text: bytes) -> np.ndarray:
@@ -91,7 +95,7 @@ class WordIds:
         words = text.split()
         for i in range(0, len(words), KEPT_WORDS // 4):
             some = words[i : i + KEPT_WORDS // 4]
-            if len(self._numbers) + len(some) > KEPT_WORDS:
+            if len(self._numbers) + len(some) > KEPT_WORDS or self._bytes > KEPT_BYTES:
                 self._clear()
             numbers = list(map(self._numbers.get, some))
             if None in numbers:
@@ -106,3 +110,9 @@ class WordIds:
             at = np.arange(ends[-1]) + np.repeat(begins - (ends - lengths), lengths)
             parts.append(self._ids[at])
         return np.concatenate(parts) if parts else np.empty(0, np.uint32)
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The ids gathered from a tokenizer file in this process."""
+    return WordIds(WordTokenizer(path))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
+import math
 import os
 import random
 from collections import Counter
@@ -67,14 +69,14 @@ def language_rows(n):
 
 
 def test_languages_of_held_out_texts(spark):
-    rows = language_rows(600) + [(1000, None, "aa"), (1001, "12 !", "bb"), (1002, "", None), (1003, "abcd eo", None)]
+    rows = language_rows(600) + [(1000, None, "aa"), (1001, "12 !", "bb"), (1002, "", None), (1003, "abcd eo", None), (1004, "½ ² ٣", None)]
     docs = spark.createDataFrame([(*r, 1.0) for r in rows], "doc_id long, text string, lang string, score double")
     model = fit_language_model(docs.where("doc_id % 4 <> 0"))
     assert (model.weights == 0).mean() > 0.5
     got = {r["id"]: r for r in predict_languages(docs, model).collect()}
     held_out = [r for r in rows[:600] if r[0] % 4 == 0]
     assert np.mean([got[i]["lang_pred"] == lang for i, _, lang in held_out]) > 0.95
-    assert all((got[i]["lang_pred"], got[i]["score"]) == ("und", 0.0) for i in (1000, 1001, 1002))
+    assert all((got[i]["lang_pred"], got[i]["score"]) == ("und", 0.0) for i in (1000, 1001, 1002, 1004))
     assert got[1003]["lang_pred"] == "aa" and all(0 <= r["score"] <= 1 for r in got.values())
 
 
@@ -141,6 +143,36 @@ def expected_targets(sizes, weights, total):
         full |= over
 
 
+def quota_words(targets, total, shards=8, blocks_per_shard=4096):
+    """Words of whole blocks per source when each block goes to the source with the highest quotient, one after the other."""
+    block = max(1, math.ceil(int(total) / (shards * blocks_per_shard)))
+    names = sorted(targets, key=lambda name: (name is None, name))
+    line = [(-targets[name], place, 0) for place, name in enumerate(names)]
+    heapq.heapify(line)
+    seats = Counter()
+    for _ in range(round(total / (shards * block))):
+        _, place, k = line[0]
+        seats[names[place]] += 1
+        heapq.heapreplace(line, (-targets[names[place]] / (2 * k + 3), place, k + 1))
+    return {name: seats[name] * shards * block for name in names}
+
+
+def test_large_sources_give_their_quotas(spark):
+    """The words taken are those of the highest quotients, which rounding the targets down or to the nearest block would miss."""
+    rows = [(i, "w " * 400, "abcdefg"[min(i * i // 20_000, 6)]) for i in range(420)]
+    mixed = mix_sources(doc_frame(spark, rows), F.col("source_no") % 3 + 1, blocks_per_shard=310).collect()
+    taken, targets, sizes = Counter(), {}, {}
+    for r in mixed:
+        taken[r["source"]] += r["taken"]
+        targets[r["source"]], sizes[r["source"]] = r["target"], r["source_size"]
+    quotas = quota_words(targets, 1.5 * 400 * len(rows), blocks_per_shard=310)
+    block = 8 * math.ceil(600 * len(rows) / (8 * 310))
+    standing = [s for s in quotas if abs(quotas[s] - targets[s]) <= 0.01 * targets[s] and quotas[s] <= 2 * sizes[s]]
+    assert len(standing) >= 3
+    assert all(taken[s] == quotas[s] for s in standing)
+    assert any(quotas[s] != targets[s] // block * block for s in standing)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     names = ["a", "b", "c", "d", None]

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from demandlens.llm import word_tokenizer
 from demandlens.llm.elias_fano import EliasFano, encode
 from demandlens.llm.token_counts import Transducer, compose, count_tokens, prefix_scan, state_map
 from demandlens.llm.token_store import TokenFile, read_token_digests, write_tokens
@@ -99,3 +100,14 @@ def test_elias_fano(values):
     for i in range(0, len(values), 97):
         assert coded[i] == values[i]
     assert len(data) < 40 + len(values) * 8 or len(values) < 10
+
+
+def test_kept_words_stay_within_their_bytes(path, monkeypatch):
+    """Long runs without white space count as words, and don't fill the memory."""
+    monkeypatch.setattr(word_tokenizer, "KEPT_BYTES", 10_000)
+    words = word_tokenizer.WordIds(word_tokenizer.WordTokenizer(path))
+    library = Tokenizer.from_file(path)
+    for n in range(30):
+        text = f"日本語{n}" * 100 + " the end"
+        assert words.encode(text.encode()).tolist() == library.encode(text, add_special_tokens=False).ids
+        assert sum(map(len, words._numbers)) <= 10_000 + len(text.encode())
