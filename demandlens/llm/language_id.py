@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,23 +151,29 @@ def fit_language_model(labelled: DataFrame, id_column: str = "doc_id", text_colu
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(1_000_000)) / 1_000_000
     known = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"), draw.alias("draw")).where("lang is not null and text rlike '\\\\p{L}'")
     frequencies = known.select("text").mapInArrow(_document_frequencies, "dimension long, n long").groupBy("dimension").agg(F.sum("n").alias("n"))
-    counts = {row["dimension"]: row["n"] for row in frequencies.collect()}
-    n_texts = counts.pop(-1, 0)
+    counted = frequencies.toArrow()
+    found = np.zeros(DIMENSIONS + 1)
+    # Dimension -1 holds the number of texts and lands in the last place.
+    found[counted["dimension"].to_numpy()] = counted["n"].to_numpy()
+    n_texts = found[-1]
     if not n_texts:
         return LanguageModel([], np.zeros((DIMENSIONS, 0), np.float32), np.zeros(0))
-    found = np.zeros(DIMENSIONS)
-    found[list(counts)] = list(counts.values())
-    idf = np.log((1 + n_texts) / (1 + found)) + 1
+    idf = np.log((1 + n_texts) / (1 + found[:-1])) + 1
 
     per_language = known.groupBy("lang").agg(F.count("*").alias("n"))
     drawn = known.join(per_language, "lang").where(F.col("draw") * F.col("n") < texts_per_language).select("lang", "text", "draw")
     rows = drawn.mapInArrow(_sparse_rows, "lang string, draw double, at array<int>, values array<float>").toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
     languages = sorted(set(rows["lang"].to_pylist()))
     classes = np.array([languages.index(x) for x in rows["lang"].to_pylist()])
-    features = []
-    for at, values in zip(rows["at"], rows["values"], strict=True):
-        at = at.values.to_numpy()
-        features.append((np.append(at, DIMENSIONS), np.append(SCALE * values.values.to_numpy() * idf[at], 1.0)))
+    # All rows lie in two large arrays, whose memory goes back to the system after the fit.
+    at, values = (np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks]) for name in ("at", "values"))
+    ends = np.cumsum(pc.list_value_length(rows["at"]).to_numpy())
+    values = np.insert(SCALE * values * idf[at], ends, 1.0)
+    at = np.insert(at, ends, DIMENSIONS)
+    cuts = (ends + np.arange(1, len(ends) + 1))[:-1]
+    features = list(zip(np.split(at, cuts), np.split(values, cuts), strict=True))
+    del rows, counted
+    pa.default_memory_pool().release_unused()
     return _fit(languages, features, classes, idf)
 
 

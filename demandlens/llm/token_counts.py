@@ -35,7 +35,7 @@ class Transducer(dict):
         self.tokenizer = WordTokenizer(tokenizer_path)
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 2 * KEPT_WORDS:
+        if len(self) >= 4 * KEPT_WORDS:
             self.clear()
         self[word] = count = len(self.tokenizer.encode(word.decode()))
         return count

@@ -16,8 +16,8 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 # Words kept in memory, and their bytes; at either limit, the kept words are dropped and gathered anew.
-KEPT_WORDS = 1_000_000
-KEPT_BYTES = 64 * 2**20
+KEPT_WORDS = 500_000
+KEPT_BYTES = 32 * 2**20
 _PROBES = ("a b", " The  quick\tfox's 3,5\n", "é ü ñ", "x\n\ny ")
 # Words of Western European letters, with at most one full stop or comma.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
