@@ -1,8 +1,9 @@
 """Connected components by alternating large-star and small-star passes.
 
 Each pass is a grouped minimum joined back to the edges. The minimum is combined
-before the shuffle; in the join, the edges of one node, pairs of ids, stream
-through one task. Edges are written to the shared folder after every round.
+before the shuffle and written before the join, so that adaptive execution can
+split the edges of a node that has very many. Edges are written to the shared
+folder after every round.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.union(edges.select("low", "high")).toDF("node", "neighbour")
     least = both.groupBy("node").agg(F.min("neighbour").alias("least"))
-    least = least.select("node", F.least("node", "least").alias("low"))
+    least = stage(least.select("node", F.least("node", "least").alias("low")), "least")
     return both.join(least, "node").where("neighbour > node").select(F.col("neighbour").alias("high"), "low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = stage(edges.groupBy("high").agg(F.min("low").alias("least")), "least")
     moved = edges.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return moved.union(least.select("high", F.col("least").alias("low")))
 
@@ -44,4 +45,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen:
             return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
         seen = state
-        edges = stage(_small_star(_large_star(edges).distinct()).distinct(), "links")
+        edges = stage(_large_star(edges).distinct(), "starred")
+        edges = stage(_small_star(edges).distinct(), "links")

@@ -4,10 +4,11 @@ The steps, each a Spark stage over all documents:
 
 1. Hash every word sequence (shingle) of a text, and keep the minimum of many
    universal hash functions over the set. Runs of minima form bands.
-2. Documents with equal sets form one class, represented by its smallest id.
-3. Representatives that share a band are candidates. Every one is compared
-   with the leader of its bucket, then, where a bucket still holds several
-   components, across components. No bucket is expanded into all its pairs.
+2. Documents with equal sets form one class, represented by one of its rows
+   and named by its smallest id.
+3. Classes that share a band are candidates. Every one is compared with the
+   leader of its bucket, then, where a bucket still holds several components,
+   with those of other components.
 4. A candidate pair must have similar signatures and odd sketches, and then
    enough common shingles in the two full sets.
 5. Alternating large-star and small-star passes turn links into components.
@@ -98,7 +99,7 @@ def odd_sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _features(words_per_shingle: int):
-    """A ``mapInArrow`` function from (id, text) to set size, set key, bands and signature."""
+    """A ``mapInArrow`` function from (id, text, text key) to these keys, set size, set key, bands and signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors, offsets, weights = _hash_functions()
@@ -117,22 +118,22 @@ def _features(words_per_shingle: int):
                     bands.append(None)
                     bits.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "set_key", "bands", "bits"],
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                names=["id", "text_key", "n_shingles", "set_key", "bands", "bits"],
             )
 
     return run
 
 
 def _full_sets(words_per_shingle: int):
-    """A ``mapInArrow`` function from (id, text, bits) to the full set and its odd sketch."""
+    """A ``mapInArrow`` function from (class, first, text, bits) to the full set and its odd sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text.as_py(), words_per_shingle) for text in batch.column(1)]
+            sets = [shingle_set(text.as_py(), words_per_shingle) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, sets), pa.int64()), batch.column(2), *(pa.array(x, pa.list_(pa.int64())) for x in (map(odd_sketch, sets), (s.view(np.int64) for s in sets)))],
-                names=["id", "n", "bits", "odd", "shingles"],
+                [batch.column(0), batch.column(1), pa.array(map(len, sets), pa.int64()), batch.column(3), *(pa.array(x, pa.list_(pa.int64())) for x in (map(odd_sketch, sets), (s.view(np.int64) for s in sets)))],
+                names=["class", "first", "n", "bits", "odd", "shingles"],
             )
 
     return run
@@ -178,11 +179,11 @@ def _likely(percent: int) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose signatures and full sets are similar enough."""
-    left, right = (sets.select(F.col("id").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("n", "bits", "odd", "shingles"))) for i in "ab")
+    """The smallest ids of those pairs of classes (a, b) whose signatures and full sets are similar enough."""
+    left, right = (sets.select(F.col("class").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("first", "n", "bits", "odd", "shingles"))) for i in "ab")
     likely = pairs.join(left, "a").join(right, "b").where(_likely(percent))
-    schema = T.StructType([pairs.schema["a"], pairs.schema["b"]])
-    return likely.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar(percent), schema)
+    schema = T.StructType([T.StructField(i, sets.schema["first"].dataType) for i in "ab"])
+    return likely.select("first_a", "first_b", "shingles_a", "shingles_b").toDF("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar(percent), schema)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -195,24 +196,28 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     document as far as links go, and each gets its row. A null id takes part
     in nothing and gets a null component. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    text = F.col(text_column).cast("binary")
+    texts = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
     id_type = texts.schema["id"].dataType
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("bits", T.ArrayType(T.LongType()))])
-    features = stage(texts.mapInArrow(_features(words_per_shingle), schema), "minhash")
+    longs = T.ArrayType(T.LongType())
+    schema = T.StructType([T.StructField("id", id_type), T.StructField("text_key", T.LongType()), T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()), T.StructField("bands", longs), T.StructField("bits", longs)])
+    features = stage(texts.mapInArrow(_features(words_per_shingle), schema).withColumn("row", F.monotonically_increasing_id()), "minhash")
 
     filled = features.where(F.col("set_key").isNotNull() & F.col("id").isNotNull())
-    classes = stage(filled.groupBy("set_key").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "classes")
+    classes = stage(filled.groupBy("set_key").agg(F.min("row").alias("class"), F.min("id").alias("first"), F.count("*").alias("copies")), "classes")
     copies = filled.select("id", "set_key").join(classes.where("copies > 1"), "set_key").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    banded = filled.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi").select("id", F.explode("bands").alias("band"))
-    leaders = stage(banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader <> last").select("band", "leader"), "buckets")
+    banded = filled.withColumnRenamed("row", "class").join(classes.select("class"), "class", "left_semi").select("class", F.explode("bands").alias("band"))
+    leaders = stage(banded.groupBy("band").agg(F.min("class").alias("leader"), F.max("class").alias("last")).where("leader <> last").select("band", "leader"), "buckets")
     shared = stage(banded.join(leaders, "band"), "shared")
 
-    members = shared.select("id").distinct()
-    bits = features.select("id", "bits").join(members, "id", "left_semi")
-    sets_schema = T.StructType([T.StructField("id", id_type), T.StructField("n", T.LongType()), T.StructField("bits", T.ArrayType(T.LongType())), T.StructField("odd", T.ArrayType(T.LongType())), T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = stage(texts.join(bits, "id").select("id", "text", "bits").mapInArrow(_full_sets(words_per_shingle), sets_schema), "sets")
+    members = shared.select("class").distinct().join(classes.select("class", "first"), "class")
+    wanted = features.select(F.col("row").alias("class"), "id", "text_key", "bits").join(members, "class")
+    sets_schema = T.StructType([T.StructField("class", T.LongType()), T.StructField("first", id_type), T.StructField("n", T.LongType()), T.StructField("bits", longs), T.StructField("odd", longs), T.StructField("shingles", longs)])
+    # Equal rows bring the text of their class more than once.
+    found_texts = texts.join(wanted, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+    sets = stage(found_texts.select("class", "first", "text", "bits").mapInArrow(_full_sets(words_per_shingle), sets_schema), "sets")
 
-    starred = shared.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    starred = shared.where("class <> leader").select(F.col("class").alias("a"), F.col("leader").alias("b")).distinct()
     links = stage(copies.union(_confirmed(starred, sets, percent)), "confirmed")
     found = connected_components(links)
     across = stage(_across_components(shared, found, sets, percent), "across")
@@ -222,10 +227,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def _across_components(shared: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of one bucket that lie in different components and were not compared yet."""
-    placed = shared.join(found, "id", "left").select("band", "id", "leader", F.coalesce("component", "id").alias("component"))
-    mixed = placed.where("id <> leader").groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rest = placed.where("id <> leader").join(mixed.select("band"), "band").join(sets.drop("shingles"), "id")
-    rest = stage(rest.select("band", "id", "component", "n", "bits", "odd"), "mixed")
-    one, two = (rest.select(F.col("band").alias(f"band_{i}"), F.col("id").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("component", "n", "bits", "odd"))) for i in "ab")
+    known = sets.drop("shingles").join(found, F.col("first") == F.col("id"), "left").withColumn("component", F.coalesce("component", "first"))
+    known = stage(known.select("class", "component", "n", "bits", "odd"), "known")
+    placed = shared.where("class <> leader").join(known.select("class", "component"), "class")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rest = shared.where("class <> leader").join(mixed.select("band"), "band").join(known, "class")
+    rest = stage(rest.select("band", "class", "component", "n", "bits", "odd"), "mixed")
+    one, two = (rest.select(F.col("band").alias(f"band_{i}"), F.col("class").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("component", "n", "bits", "odd"))) for i in "ab")
     pairs = one.join(two, (F.col("band_a") == F.col("band_b")) & (F.col("a") > F.col("b")) & (F.col("component_a") != F.col("component_b")) & _likely(percent))
     return pairs.select("a", "b").distinct()

@@ -6,10 +6,12 @@ import random
 
 from pyspark.sql import functions as F
 
+from demandlens.llm import minhash_dedup
 from demandlens.llm.components import connected_components
 from demandlens.llm.decontamination import find_benchmark_passages
 from demandlens.llm.line_dedup import remove_repeated_passages
 from demandlens.llm.minhash_dedup import near_duplicates
+from demandlens.llm.storage import stage
 
 SCHEMA = "doc_id long, text string, component string, band int, low int"
 
@@ -64,6 +66,23 @@ def test_near_duplicates_odd_rows(spark):
     assert sorted((r["id"] or 0, r["component"] or 0) for r in rows) == [(0, 0), (7, 7), (7, 7), (9, 7)]
 
 
+def test_rows_that_repeat_an_id_are_stored_once(spark, monkeypatch):
+    """Equal rows of one id give one shingle set and one link, and every text of an id counts."""
+    stored = {}
+
+    def counted(df, name):
+        stored[name] = stage(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(minhash_dedup, "stage", counted)
+    text, other = (" ".join(f"{c}{i}" for i in range(100)) for c in "xy")
+    texts = [(7, text)] * 200 + [(8, text + " more"), (7, other), (9, other + " more"), (10, "something else entirely is here")]
+    rows = near_duplicates(frame(spark, texts)).collect()
+    assert len(rows) == len(texts)
+    assert {(r["id"], r["component"]) for r in rows} == {(7, 7), (8, 7), (9, 7), (10, 10)}
+    assert stored["sets"].count() == 4 and stored["confirmed"].count() == 2
+
+
 def test_components_of_chain_and_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3), (2, 1)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
