@@ -9,25 +9,23 @@ function reads the job's output folder back as the current table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from demandlens.config import DEFAULT_SETTINGS, ForecastSettings
 from demandlens.functions.dates import compact_date, utc_day, week_index
+from demandlens.functions.smoother import decayed_level
 from demandlens.operators.curation import CuratedSales, incoming_records
+from demandlens.operators.sales import week_sum
 from demandlens.operators.traffic import COUNTS, TRAFFIC_COLUMNS
 from demandlens.operators.validation import SALES_FIELDS, known_skus, sales_reason
+from demandlens.session import path_exists
 from demandlens.sources.tables import SALES, SCHEMAS, TRAFFIC
-from demandlens.streaming.state import (
-    LEVEL_OUTPUT,
-    STATE_SCHEMA,
-    WEEKLY_OUTPUT,
-    level_update_for,
-    weekly_units_update,
-)
+from demandlens.streaming.state import ArrivalLog
+
 
 def feed_stream(spark: SparkSession, landing_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -75,26 +73,32 @@ def committed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _start(rows: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "update") -> StreamingQuery:
-    return (
-        rows.writeStream.outputMode(mode)
-        .foreachBatch(_batch_writer(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .start()
-    )
+    return _start_batches(rows, _batch_writer(out_dir), checkpoint_dir, mode)
+
+
+def _start_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str, mode: str = "append") -> StreamingQuery:
+    return rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint_dir).start()
 
 
 def latest_updates(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The last emitted row of every key across all micro-batch outputs."""
-    rows = committed_rows(spark, out_dir)
+    return _latest(committed_rows(spark, out_dir), keys)
+
+
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A batch has one row per key, so each column can be picked by itself, which Spark can hash."""
     cols = [c for c in rows.columns if c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
-    return latest.select("r.*")
+    latest = rows.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in cols if c not in keys])
+    return latest.select(*cols)
 
 
 # Weekly SKU sales ------------------------------------------------------------
 
-def _dated_sales_stream(stream: DataFrame, settings: ForecastSettings) -> DataFrame:
-    dated = stream.withColumn("d", compact_date("data_date")).where(F.col("d").isNotNull())
+DAY_VERSIONS = "sku_id string, own_week int, day int, load_ns bigint, units bigint"
+
+
+def _day_versions(sales: DataFrame, settings: ForecastSettings) -> DataFrame:
+    dated = sales.withColumn("d", compact_date("data_date")).where(F.col("d").isNotNull())
     return dated.select(
         "sku_id",
         week_index("d", settings.anchor).alias("own_week"),
@@ -104,15 +108,30 @@ def _dated_sales_stream(stream: DataFrame, settings: ForecastSettings) -> DataFr
     )
 
 
+def _newest_days(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Units of each SKU and day at its newest version; ``updated`` marks days with rows in this batch."""
+    rows = arrived.withColumn("updated", F.lit(True)).unionByName(earlier.withColumn("updated", F.lit(False)))
+    return rows.repartition("sku_id").groupBy("sku_id", "own_week", "day").agg(
+        F.max_by("units", "load_ns").alias("goods_num"), F.max("updated").alias("updated")
+    )
+
+
 def start_weekly_sku_sales(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS
 ) -> StreamingQuery:
-    """Weekly units per (SKU, week); a restated day replaces its earlier version."""
-    rows = _dated_sales_stream(feed_stream(spark, landing_dir, SALES), settings)
-    updates = rows.groupBy("sku_id", "own_week").applyInPandasWithState(
-        weekly_units_update, WEEKLY_OUTPUT, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    return _start(updates, out_dir, checkpoint_dir)
+    """Weekly units per (SKU, week); a restated day replaces its earlier version.
+
+    Every batch sums the weeks it touches anew, from all their records so far.
+    """
+    log = ArrivalLog(spark, f"{checkpoint_dir}/records", DAY_VERSIONS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = _day_versions(batch, settings).withColumn("period", F.floor(F.col("own_week") / 4).cast("int"))
+        days = _newest_days(*log.add(batch_id, rows))
+        weeks = days.groupBy("sku_id", "own_week").agg(F.sum("goods_num").alias("goods_num"), F.max("updated").alias("updated"))
+        _write_attempt(weeks.where("updated").drop("updated"), out_dir, batch_id, _new_attempt())
+
+    return _start_batches(feed_stream(spark, landing_dir, SALES), write, checkpoint_dir)
 
 
 def weekly_sku_sales_state(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -131,15 +150,23 @@ def start_decayed_level(
 ) -> StreamingQuery:
     """Scoring-frame decayed level per target SKU, updated as sales arrive.
 
-    The stream is semi-joined to the static target list first, so state is
-    kept only for target SKUs.
+    Only records of target SKUs are kept. Of weeks that aren't smoothed, a batch
+    keeps one row per SKU: they only show that it has sold.
     """
-    rows = _dated_sales_stream(feed_stream(spark, landing_dir, SALES), settings)
-    rows = rows.join(targets.select("sku_id"), "sku_id", "left_semi")
-    updates = rows.groupBy("sku_id").applyInPandasWithState(
-        level_update_for(settings), LEVEL_OUTPUT, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    return _start(updates, out_dir, checkpoint_dir)
+    log = ArrivalLog(spark, f"{checkpoint_dir}/records", DAY_VERSIONS)
+    weeks = settings.history_weeks
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = _day_versions(batch, settings).join(targets.select("sku_id"), "sku_id", "left_semi")
+        smoothed = F.col("own_week").between(0, weeks - 1)
+        others = rows.where(~smoothed).select("sku_id").distinct().selectExpr("*", "-1 own_week", "-1 day", "0L load_ns", "0L units")
+        arrived, earlier = log.add(batch_id, rows.where(smoothed).unionByName(others).withColumn("period", F.lit(0)))
+        days = _newest_days(arrived, earlier)
+        level = decayed_level([week_sum(w) for w in range(weeks)], settings.score_offset, tuple(settings.score_level_weights), settings.level_divisor)
+        levels = days.groupBy("sku_id").agg(level.alias("level"), F.max("updated").alias("updated"))
+        _write_attempt(levels.where("updated").drop("updated"), out_dir, batch_id, _new_attempt())
+
+    return _start_batches(feed_stream(spark, landing_dir, SALES), write, checkpoint_dir)
 
 
 def decayed_level_state(spark: SparkSession, out_dir: str, targets: DataFrame) -> DataFrame:
@@ -210,26 +237,56 @@ def silent_goods_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Late sales report ----------------------------------------------------------
 
-def _unique_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The sales stream without re-sent records, however late a file lands.
+RECORD_KEY = ["sku_id", "data_date", "load_time"]
+
+
+def _record_log(spark: SparkSession, checkpoint_dir: str) -> ArrivalLog:
+    return ArrivalLog(spark, f"{checkpoint_dir}/records", "sku_id string, data_date int, load_time timestamp")
+
 
-    The state store keeps one key per record seen. There is no watermark,
-    because it would drop records that were never seen before.
+def _first_arrivals(batch: DataFrame, batch_id: int, log: ArrivalLog) -> DataFrame:
+    """The batch without repeats and without records of earlier batches, however late a file lands.
+
+    A record sent again has its old ``load_time``, so only records loaded in
+    the same four weeks are compared.
     """
-    return feed_stream(spark, landing_dir, SALES).dropDuplicates(["sku_id", "data_date", "load_time"])
+    period = F.coalesce(F.floor(F.unix_seconds("load_time") / (28 * 86400)), F.lit(0)).cast("int")
+    _, earlier = log.add(batch_id, batch.select(*RECORD_KEY, period.alias("period")))
+    rows = batch.withColumn("seen", F.lit(False)).unionByName(earlier.drop("period").withColumn("seen", F.lit(True)), allowMissingColumns=True)
+    others = [c for c in batch.columns if c not in RECORD_KEY]
+    picks = [F.first(F.struct(*others)).alias("r")] if others else []
+    records = rows.repartition("sku_id").groupBy(*RECORD_KEY).agg(F.max("seen").alias("seen"), *picks)
+    return records.where("not seen").select(*RECORD_KEY, *["r.*"] * len(picks))
 
 
 def start_late_sales_report(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Records, late records and the longest delay per sales day."""
-    unique = _unique_sales(spark, landing_dir)
-    dated = unique.withColumn("data_date", compact_date("data_date")).where(F.col("data_date").isNotNull())
-    rows = dated.withColumn("delay", F.datediff(utc_day("load_time"), F.col("data_date")))
-    report = rows.groupBy("data_date").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("delay") > 1, True)).alias("late_rows"),
-        F.max("delay").cast("int").alias("max_delay_days"),
-    )
-    return _start(report, out_dir, checkpoint_dir)
+    """Records, late records and the longest delay per sales day.
+
+    Every batch adds its new records to the totals that earlier batches wrote.
+    """
+    log = _record_log(spark, checkpoint_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = _first_arrivals(batch.select(*RECORD_KEY), batch_id, log)
+        dated = new.withColumn("data_date", compact_date("data_date")).where(F.col("data_date").isNotNull())
+        delay = F.datediff(utc_day("load_time"), F.col("data_date"))
+        report = dated.withColumn("delay", delay).groupBy("data_date").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(F.when(F.col("delay") > 1, True)).alias("late_rows"),
+            F.max("delay").cast("int").alias("max_delay_days"),
+        ).withColumn("updated", F.lit(True))
+        if path_exists(spark, f"{out_dir}/_commits"):
+            before = _latest(committed_rows(spark, out_dir).where(F.col("batch_id") < batch_id), ["data_date"])
+            report = report.unionByName(before.withColumn("updated", F.lit(False)))
+        totals = report.groupBy("data_date").agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("late_rows").alias("late_rows"),
+            F.max("max_delay_days").alias("max_delay_days"),
+            F.max("updated").alias("updated"),
+        )
+        _write_attempt(totals.where("updated").drop("updated"), out_dir, batch_id, _new_attempt())
+
+    return _start_batches(feed_stream(spark, landing_dir, SALES), write, checkpoint_dir)
 
 
 def late_sales_report_state(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -246,23 +303,19 @@ def start_sales_quarantine(
     checkpoint_dir: str,
 ) -> StreamingQuery:
     """Passing rows go to ``<out>/curated``, failures with their reason to ``<out>/quarantine``."""
-    tagged = _unique_sales(spark, landing_dir).join(known_skus(sku_goods), "sku_id", "left").select(*SALES_FIELDS, sales_reason().alias("reason"))
+    log = _record_log(spark, checkpoint_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = _new_attempt()
-        batch.persist()
+        new = _first_arrivals(batch, batch_id, log).join(known_skus(sku_goods), "sku_id", "left")
+        tagged = new.select(*SALES_FIELDS, sales_reason().alias("reason")).persist()
         try:
-            _write_attempt(batch.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/curated", batch_id, attempt)
-            _write_attempt(batch.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id, attempt)
+            _write_attempt(tagged.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/curated", batch_id, attempt)
+            _write_attempt(tagged.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id, attempt)
         finally:
-            batch.unpersist()
+            tagged.unpersist()
 
-    return (
-        tagged.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-        .start()
-    )
+    return _start_batches(feed_stream(spark, landing_dir, SALES), write, checkpoint_dir)
 
 
 def quarantine_state(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -282,12 +335,7 @@ def start_sales_upsert(spark: SparkSession, landing_dir: str, table_dir: str, ch
     def merge(batch: DataFrame, batch_id: int) -> None:
         CuratedSales(batch.sparkSession, table_dir).merge(incoming_records(batch))
 
-    return (
-        stream.writeStream.outputMode("append")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_dir)
-        .start()
-    )
+    return _start_batches(stream, merge, checkpoint_dir)
 
 
 def sales_upsert_state(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,102 +1,66 @@
-"""Keyed state of "latest version per day" for applyInPandasWithState.
+"""Sales records that a stream has taken in, kept for later micro-batches.
 
-A sales record can be restated days later and arrive out of order, so a
-running sum cannot simply add units: it must replace the day's earlier
-version. The state of one key holds, per sales day, the ``load_time`` and
-units of the newest version seen; a row replaces a day only when its
-``load_time`` is later, so exact repeats and stale versions change nothing.
-The state of a key is small and bounded (seven days for a (SKU, week) key,
-the smoothed weeks for a SKU key), and keys are hashed across tasks, so no
-key is hot.
+A record can be sent again or restated weeks later and in any order, so a
+running sum cannot simply add units. Each micro-batch adds its records to an
+``ArrivalLog``, partitioned by period, and compares them only with earlier
+records of the periods it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import uuid
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from demandlens.config import DEFAULT_SETTINGS, ForecastSettings
-from demandlens.functions.smoother import level_coefficients
+from demandlens.session import list_names, read_marker, write_marker
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("days", T.ArrayType(T.IntegerType())),
-        T.StructField("loads", T.ArrayType(T.LongType())),
-        T.StructField("units", T.ArrayType(T.LongType())),
-        T.StructField("seen", T.BooleanType()),
-    ]
-)
+# So many folders of like age are merged into one, so a log of n batches has
+# few folders and each record is rewritten about log(n) times.
+FOLD = 8
 
 
-def _load_state(state) -> tuple[dict[int, tuple[int, int]], bool]:
-    if not state.exists:
-        return {}, False
-    days, loads, units, seen = state.get
-    return {int(d): (int(lt), int(u)) for d, lt, u in zip(days, loads, units)}, bool(seen)
+class ArrivalLog:
+    """Rows by micro-batch below ``root``, partitioned by their column ``period``.
 
-
-def _save_state(state, slots: dict[int, tuple[int, int]], seen: bool) -> None:
-    days = sorted(slots)
-    state.update(([int(d) for d in days], [slots[d][0] for d in days], [slots[d][1] for d in days], seen))
-
-
-def _merge(slots: dict[int, tuple[int, int]], pdf: pd.DataFrame, keep_day) -> bool:
-    """Fold rows (day, load_ns, units) into the slots; returns True if any row was seen."""
-    if pdf.empty:
-        return False
-    days = pdf["day"].to_numpy(dtype=np.int64)
-    loads = pdf["load_ns"].to_numpy(dtype=np.int64)
-    units = pdf["units"].to_numpy(dtype=np.int64)
-    for d, lt, u in zip(days, loads, units):
-        d = int(d)
-        if not keep_day(d):
-            continue
-        old = slots.get(d)
-        if old is None or lt > old[0]:
-            slots[d] = (int(lt), int(u))
-    return True
-
-
-def weekly_units_update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Key (sku_id, own_week): emit the week's units over the newest day versions."""
-    slots, seen = _load_state(state)
-    for pdf in pdfs:
-        seen = _merge(slots, pdf, lambda d: True) or seen
-    _save_state(state, slots, seen)
-    yield pd.DataFrame(
-        {"sku_id": [key[0]], "own_week": [int(key[1])], "goods_num": [sum(u for _, u in slots.values())]}
-    )
-
-
-WEEKLY_OUTPUT = "sku_id string, own_week int, goods_num bigint"
-
-
-def level_update_for(settings: ForecastSettings = DEFAULT_SETTINGS):
-    """Key sku_id: emit the scoring-frame decayed level over the newest day versions.
-
-    ``day`` is the week index times 7 plus the day within the week, so week
-    w of the smoothed history holds days 7w..7w+6.
+    A replayed batch replaces what its earlier attempt added, and ``earlier``
+    never shows rows of the batch itself, so every attempt sees the same log.
     """
-    n = settings.history_weeks
-    coefs, det = level_coefficients(n, settings.score_offset, tuple(settings.score_level_weights))
-    divisor = float(settings.level_divisor * det)
-
-    def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        slots, seen = _load_state(state)
-        for pdf in pdfs:
-            seen = _merge(slots, pdf, lambda d: 0 <= d < 7 * n) or seen
-            seen = seen or bool(len(pdf))
-        _save_state(state, slots, seen)
-        weekly = [0] * n
-        for d, (_, u) in slots.items():
-            weekly[d // 7] += u
-        num = sum(c * s for c, s in zip(coefs, weekly))
-        yield pd.DataFrame({"sku_id": [key[0]], "level": [num / divisor if seen else None]})
-
-    return update
-
 
-LEVEL_OUTPUT = "sku_id string, level double"
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = T.StructType.fromDDL(f"{schema}, period int")
+
+    def _folders(self, before: int) -> list[tuple[int, int, str]]:
+        """(last batch, times merged, name) of the folders with batches below ``before``."""
+        text = read_marker(self.spark, f"{self.root}/_folders")
+        return [tuple(f) for f in json.loads(text or "[]") if f[0] < before]
+
+    def _read(self, names: list[str]) -> DataFrame:
+        if not names:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*[f"{self.root}/{n}" for n in names])
+        return rows.select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, batch_id: int) -> str:
+        name = f"added={batch_id}-{uuid.uuid4().hex[:12]}"
+        rows.select(*self.schema.names).write.mode("errorifexists").partitionBy("period").parquet(f"{self.root}/{name}")
+        return name
+
+    def _fold(self, folders: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+        while len(folders) >= FOLD and len({merged for _, merged, _ in folders[-FOLD:]}) == 1:
+            last, merged, _ = folders[-1]
+            rows = self._read([name for *_, name in folders[-FOLD:]]).hint("rebalance", "period")
+            folders = folders[:-FOLD] + [(last, merged + 1, self._write(rows, last))]
+        return folders
+
+    def add(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add a batch; returns its rows, and all earlier rows of the periods that they touch."""
+        folders = self._fold(self._folders(batch_id))
+        name = self._write(rows, batch_id)
+        write_marker(self.spark, f"{self.root}/_folders", json.dumps([*folders, (batch_id, 0, name)]))
+        parts = [n for n in list_names(self.spark, f"{self.root}/{name}") if n.startswith("period=")]
+        earlier = self._read([n for *_, n in folders])
+        return self._read([name]), earlier.where(earlier["period"].isin([int(p.partition("=")[2]) for p in parts]))

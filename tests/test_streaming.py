@@ -15,6 +15,7 @@ from demandlens.operators.sales import counted_sales, weekly_sku_sales
 from demandlens.session import new_work_dir
 from demandlens.sources.tables import SALES, SCHEMAS, TRAFFIC
 from demandlens.streaming import jobs as J
+from demandlens.streaming.state import FOLD, ArrivalLog
 
 T0 = dt.datetime(2018, 3, 1, 8, 0, 0)
 
@@ -130,3 +131,46 @@ def test_silences_do_not_depend_on_the_order_of_traffic(spark):
         query.stop()
     got = {(r["goods_id"], str(r["last_day"]), str(r["resumed"]), r["silent_days"]) for r in J.silent_goods_state(spark, out).collect()}
     assert got == {("split", "2018-01-01", "2018-01-20", 18), ("split", "2018-01-20", "2018-02-28", 38), ("gone", "2018-01-05", "None", 54), ("short", "2018-01-28", "None", 31)}
+
+
+def test_sales_streams_keep_no_row_per_key_in_the_state_store(spark):
+    landing, mapping = new_work_dir(spark, "landing"), new_work_dir(spark, "mapping")
+    _frame(spark, FIRST).write.parquet(landing)
+    spark.createDataFrame([("SK1", "GD1")], "sku_id string, goods_id string").write.parquet(mapping)
+    known = spark.read.parquet(mapping)
+    starts = [
+        lambda out, ck: J.start_weekly_sku_sales(spark, landing, out, ck),
+        lambda out, ck: J.start_decayed_level(spark, landing, known, out, ck),
+        lambda out, ck: J.start_late_sales_report(spark, landing, out, ck),
+        lambda out, ck: J.start_sales_quarantine(spark, landing, known, out, ck),
+    ]
+    for start in starts:
+        query = start(new_work_dir(spark, "out"), new_work_dir(spark, "checkpoint"))
+        query.processAllAvailable()
+        progress = [p for p in query.recentProgress if p["numInputRows"]]
+        query.stop()
+        assert progress and not any(p["stateOperators"] for p in progress)
+
+
+def test_an_old_record_does_not_reset_the_level(spark):
+    landing, out, checkpoint = (new_work_dir(spark, n) for n in ("landing", "level-out", "level-checkpoint"))
+    targets = spark.createDataFrame([("SK1",), ("SK2",), ("SK3",)], "sku_id string")
+    levels = []
+    for rows in ([_row("SK1", 20180312, 41, 0)], [_row("SK1", 20160105, 7, 1), _row("SK2", 20160105, 7, 1)]):
+        _frame(spark, rows).write.mode("append").parquet(landing)
+        query = J.start_decayed_level(spark, landing, targets, out, checkpoint)
+        query.processAllAvailable()
+        query.stop()
+        levels.append({r["sku_id"]: r["level"] for r in J.decayed_level_state(spark, out, targets).collect()})
+    assert levels[0]["SK1"] > 0 and levels[0]["SK2"] is None
+    assert levels[1] == {"SK1": levels[0]["SK1"], "SK2": 0.0, "SK3": None}
+
+
+def test_an_arrival_log_merges_folders_and_loses_nothing(spark):
+    log = ArrivalLog(spark, new_work_dir(spark, "log"), "n int")
+    for batch in range(FOLD + 2):
+        for _ in range(2):  # the second attempt replaces the first
+            arrived, earlier = log.add(batch, spark.createDataFrame([(batch, 0), (batch, batch + 1)], "n int, period int"))
+            assert sorted(r["n"] for r in arrived.collect()) == [batch, batch]
+            assert sorted(r["n"] for r in earlier.collect()) == list(range(batch))
+    assert len(log._folders(FOLD + 2)) == 3
