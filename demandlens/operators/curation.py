@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlens.operators.sales import dated_sales
@@ -33,16 +33,17 @@ def latest_per_key(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Resolve rows (already dated) to one record per key, with its seen load times.
 
     ``carry`` names columns that depend only on the key (such as the sales
-    month); they join the grouping keys, so rows already partitioned by them
-    are grouped without another shuffle.
+    month); they lead the partitioning keys, so rows already partitioned by
+    them are resolved without another shuffle and come out sorted by them.
+    One sort serves the pick and the load times. Few keys have several rows,
+    so only those pay for merging their load times.
     """
-    g = rows.groupBy("sku_id", "data_date", *carry).agg(
-        F.max_by(F.struct(*RECORD), F.col("load_time")).alias("r"),
-        F.max("load_time").alias("load_time"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("load_times")))).alias("load_times"),
-    )
-    return g.select(
-        "sku_id", "data_date", *[F.col(f"r.{c}").alias(c) for c in RECORD], "load_time", "load_times", *carry
+    versions = Window.partitionBy(*carry, "sku_id", "data_date").orderBy(F.col("load_time").desc())
+    every = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumn("_nth", F.row_number().over(versions)).withColumn("_seen", F.collect_list("load_times").over(every))
+    merged = F.array_sort(F.array_distinct(F.flatten("_seen")))
+    return ranked.where(F.col("_nth") == 1).select(
+        "sku_id", "data_date", *RECORD, "load_time", F.when(F.size("_seen") == 1, F.col("load_times")).otherwise(merged).alias("load_times"), *carry
     )
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from demandlens.operators.curation import CuratedSales, incoming_records
+from demandlens.operators.curation import CuratedSales, incoming_records, latest_per_key
 from demandlens.plans import curation as C
 from demandlens.session import new_work_dir
 from tests.oracle import compare
@@ -69,3 +71,16 @@ def test_merging_twice_changes_nothing(spark, small_dir):
     compare(once, C.UPSERT_SALES_VERSIONS_SQL, small_dir)
     twice = C.upsert_sales_versions(spark, small_dir, table, batches=2)
     compare(twice, C.UPSERT_SALES_VERSIONS_SQL, small_dir)
+
+
+def test_a_merge_resolves_versions_in_one_sort(spark):
+    at = lambda hour: dt.datetime(2018, 3, 1, hour)
+    # Made-up records: a copy, an older version that comes with the load times of an earlier merge, and a single record.
+    rows = [("A", 5, at(3), [at(3)]), ("A", 5, at(3), [at(3)]), ("A", 4, at(2), [at(1), at(2)]), ("B", None, at(1), [at(1)])]
+    records = spark.createDataFrame(rows, "sku_id string, goods_num bigint, load_time timestamp, load_times array<timestamp>")
+    records = records.selectExpr("*", "date'2018-03-01' data_date", "'1' goods_price", "'2' orginal_shop_price", "'2018-03' data_month")
+    latest = latest_per_key(records.repartition("data_month", "sku_id"), carry=("data_month",))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+    got = {r["sku_id"]: (r["goods_num"], r["load_time"], r["load_times"]) for r in latest.collect()}
+    assert got == {"A": (5, at(3), [at(1), at(2), at(3)]), "B": (None, at(1), [at(1)])}
