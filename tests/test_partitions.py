@@ -16,3 +16,8 @@ def test_partitions_grow_with_the_input(spark, small_dir, monkeypatch):
     for source, a, b in zip((sales, daily), few, many):
         assert b.rdd.getNumPartitions() == partitions.input_bytes(source) // 1000 > 8
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_a_mid_sized_feed_gets_more_partitions_than_cores(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(partitions, "input_bytes", lambda df: 100 << 20)
+    assert distinct_traffic(read_table(spark, small_dir, TRAFFIC)).rdd.getNumPartitions() == 25
