@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from demandlens.operators.sales import parsed_prices, sku_mean_prices, stage_weekly_sales
 from demandlens.plans import demand_model as M
 from demandlens.plans import frames, rule_forecast
 from demandlens.session import new_work_dir
+from demandlens.sources.tables import SALES, read_table
 
 
 def _close(a: pd.Series, b: pd.Series) -> bool:
@@ -47,3 +49,12 @@ def test_forecast_is_base_prediction_times_season_and_horizon(spark, small_dir):
     y = base * factors.reindex(base.index)
     assert np.allclose(forecast.loc[base.index, "week1"], y, rtol=1e-12)
     assert np.allclose(forecast.loc[base.index, "week4"], 2.23125 * y, rtol=1e-12)
+
+
+def test_sales_with_parsed_prices_are_staged_by_hashing(spark, small_dir):
+    sales = read_table(spark, small_dir, SALES)
+    parsed = stage_weekly_sales(parsed_prices(sales))
+    assert "SortAggregate" not in parsed._jdf.queryExecution().executedPlan().toString()
+    means = [{r["sku_id"]: (r["goods_price"], r["orginal_shop_price"]) for r in sku_mean_prices(c).collect()} for c in (parsed, stage_weekly_sales(sales))]
+    assert means[0].keys() == means[1].keys()
+    assert all(a == pytest.approx(b) for a, b in ((means[0][k], means[1][k]) for k in means[0]))
