@@ -241,7 +241,7 @@ RECORD_KEY = ["sku_id", "data_date", "load_time"]
 
 
 def _record_log(spark: SparkSession, checkpoint_dir: str) -> ArrivalLog:
-    return ArrivalLog(spark, f"{checkpoint_dir}/records", "sku_id string, data_date int, load_time timestamp")
+    return ArrivalLog(spark, f"{checkpoint_dir}/records", "sku_id string, data_date int, load_us bigint")
 
 
 def _first_arrivals(batch: DataFrame, batch_id: int, log: ArrivalLog) -> DataFrame:
@@ -251,8 +251,9 @@ def _first_arrivals(batch: DataFrame, batch_id: int, log: ArrivalLog) -> DataFra
     the same four weeks are compared.
     """
     period = F.coalesce(F.floor(F.unix_seconds("load_time") / (28 * 86400)), F.lit(0)).cast("int")
-    _, earlier = log.add(batch_id, batch.select(*RECORD_KEY, period.alias("period")))
-    rows = batch.withColumn("seen", F.lit(False)).unionByName(earlier.drop("period").withColumn("seen", F.lit(True)), allowMissingColumns=True)
+    _, earlier = log.add(batch_id, batch.select("sku_id", "data_date", F.unix_micros("load_time").alias("load_us"), period.alias("period")))
+    earlier = earlier.select("sku_id", "data_date", F.timestamp_micros("load_us").alias("load_time"), F.lit(True).alias("seen"))
+    rows = batch.withColumn("seen", F.lit(False)).unionByName(earlier, allowMissingColumns=True)
     others = [c for c in batch.columns if c not in RECORD_KEY]
     picks = [F.first(F.struct(*others)).alias("r")] if others else []
     records = rows.repartition("sku_id").groupBy(*RECORD_KEY).agg(F.max("seen").alias("seen"), *picks)
