@@ -9,7 +9,7 @@ function reads the job's output folder back as the current table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +38,13 @@ def _new_attempt() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def _write_attempt(batch: DataFrame, out_dir: str, batch_id: int, attempt: str) -> None:
+def _write_attempt(batch: DataFrame, out_dir: str, batch_id: int, attempt: str, partition_by: Sequence[str] = ()) -> None:
     """Write one attempt at a batch, then record it in ``<out_dir>/_commits``.
 
     The record is written only after the data write has committed, so an
     attempt that died half-way is never read.
     """
-    batch.write.mode("errorifexists").parquet(f"{out_dir}/batch_id={batch_id}/attempt={attempt}")
+    batch.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{out_dir}/batch_id={batch_id}/attempt={attempt}")
     spark = batch.sparkSession
     record = spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").coalesce(1)
     record.write.mode("errorifexists").parquet(f"{out_dir}/_commits/{batch_id}-{attempt}")
@@ -303,24 +303,28 @@ def start_sales_quarantine(
     out_dir: str,
     checkpoint_dir: str,
 ) -> StreamingQuery:
-    """Passing rows go to ``<out>/curated``, failures with their reason to ``<out>/quarantine``."""
+    """Passing rows go to the curated table, failures with their reason to the quarantine table.
+
+    The tables are the partitions ``table=curated`` and ``table=quarantine`` of
+    the output, so one write fills both and one record commits both.
+    """
     log = _record_log(spark, checkpoint_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = _new_attempt()
         new = _first_arrivals(batch, batch_id, log).join(known_skus(sku_goods), "sku_id", "left")
-        tagged = new.select(*SALES_FIELDS, sales_reason().alias("reason")).persist()
-        try:
-            _write_attempt(tagged.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/curated", batch_id, attempt)
-            _write_attempt(tagged.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine", batch_id, attempt)
-        finally:
-            tagged.unpersist()
+        tagged = new.select(*SALES_FIELDS, sales_reason().alias("reason"))
+        table = F.when(F.col("reason").isNull(), "curated").otherwise("quarantine")
+        _write_attempt(tagged.withColumn("table", table), out_dir, batch_id, _new_attempt(), ["table"])
 
     return _start_batches(feed_stream(spark, landing_dir, SALES), write, checkpoint_dir)
 
 
 def quarantine_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    return committed_rows(spark, f"{out_dir}/quarantine").select(*SALES_FIELDS, "reason")
+    return committed_rows(spark, out_dir).where("table = 'quarantine'").select(*SALES_FIELDS, "reason")
+
+
+def accepted_sales_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    return committed_rows(spark, out_dir).where("table = 'curated'").select(*SALES_FIELDS)
 
 
 # Upsert ----------------------------------------------------------------------
@@ -358,6 +362,7 @@ __all__ = [
     "late_sales_report_state",
     "start_sales_quarantine",
     "quarantine_state",
+    "accepted_sales_state",
     "start_sales_upsert",
     "sales_upsert_state",
 ]

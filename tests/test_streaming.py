@@ -174,3 +174,17 @@ def test_an_arrival_log_merges_folders_and_loses_nothing(spark):
             assert sorted(r["n"] for r in arrived.collect()) == [batch, batch]
             assert sorted(r["n"] for r in earlier.collect()) == list(range(batch))
     assert len(log._folders(FOLD + 2)) == 3
+
+
+def test_one_write_fills_the_curated_and_the_quarantine_table(spark):
+    landing, mapping, out = (new_work_dir(spark, n) for n in ("landing", "mapping", "checked"))
+    _frame(spark, FIRST).write.parquet(landing)
+    spark.createDataFrame([("SK1", "GD1"), ("SK2", "GD1")], "sku_id string, goods_id string").write.parquet(mapping)
+    query = J.start_sales_quarantine(spark, landing, spark.read.parquet(mapping), out, new_work_dir(spark, "checkpoint"))
+    query.processAllAvailable()
+    query.stop()
+    accepted = [(r["sku_id"], r["data_date"]) for r in J.accepted_sales_state(spark, out).collect()]
+    rejected = {(r["sku_id"], r["reason"]) for r in J.quarantine_state(spark, out).collect()}
+    assert sorted(accepted) == [("SK1", 20180305), ("SK1", 20180312)]
+    assert rejected == {("SK2", "bad_quantity"), ("SK2", "bad_date"), ("SK3", "unknown_sku")}
+    assert spark.read.parquet(f"{out}/_commits/*").count() == 1
