@@ -140,6 +140,9 @@ def weekly_sku_sales_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Decayed level ---------------------------------------------------------------
 
+# What stands for all records of a SKU outside the smoothed weeks.
+UNSMOOTHED = {"own_week": -1, "day": -1, "load_ns": 0, "units": 0}
+
 def start_decayed_level(
     spark: SparkSession,
     landing_dir: str,
@@ -150,8 +153,8 @@ def start_decayed_level(
 ) -> StreamingQuery:
     """Scoring-frame decayed level per target SKU, updated as sales arrive.
 
-    Only records of target SKUs are kept. Of weeks that aren't smoothed, a batch
-    keeps one row per SKU: they only show that it has sold.
+    Only records of target SKUs are kept, each day at its newest version. Of weeks
+    that aren't smoothed, a batch keeps one row per SKU: they only show that it has sold.
     """
     log = ArrivalLog(spark, f"{checkpoint_dir}/records", DAY_VERSIONS)
     weeks = settings.history_weeks
@@ -159,8 +162,9 @@ def start_decayed_level(
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = _day_versions(batch, settings).join(targets.select("sku_id"), "sku_id", "left_semi")
         smoothed = F.col("own_week").between(0, weeks - 1)
-        others = rows.where(~smoothed).select("sku_id").distinct().selectExpr("*", "-1 own_week", "-1 day", "0L load_ns", "0L units")
-        arrived, earlier = log.add(batch_id, rows.where(smoothed).unionByName(others).withColumn("period", F.lit(0)))
+        rows = rows.select("sku_id", *[F.when(smoothed, F.col(c)).otherwise(F.lit(other)).alias(c) for c, other in UNSMOOTHED.items()])
+        newest = rows.groupBy("sku_id", "own_week", "day").agg(F.max_by("units", "load_ns").alias("units"), F.max("load_ns").alias("load_ns"))
+        arrived, earlier = log.add(batch_id, newest.withColumn("period", F.lit(0)))
         days = _newest_days(arrived, earlier)
         level = decayed_level([week_sum(w) for w in range(weeks)], settings.score_offset, tuple(settings.score_level_weights), settings.level_divisor)
         levels = days.groupBy("sku_id").agg(level.alias("level"), F.max("updated").alias("updated"))

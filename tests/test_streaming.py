@@ -188,3 +188,14 @@ def test_one_write_fills_the_curated_and_the_quarantine_table(spark):
     assert sorted(accepted) == [("SK1", 20180305), ("SK1", 20180312)]
     assert rejected == {("SK2", "bad_quantity"), ("SK2", "bad_date"), ("SK3", "unknown_sku")}
     assert spark.read.parquet(f"{out}/_commits/*").count() == 1
+
+
+def test_the_level_logs_a_day_once_and_old_sales_once_per_sku(spark):
+    landing, checkpoint = new_work_dir(spark, "landing"), new_work_dir(spark, "checkpoint")
+    restated = [_row("SK1", 20180312, 3, 0), _row("SK1", 20180312, 5, 30), _row("SK1", 20180312, 4, 2)]
+    _frame(spark, restated + [_row("SK1", 20160105, 7, 1), _row("SK1", 20160106, 7, 1)]).write.parquet(landing)
+    targets = spark.createDataFrame([("SK1",)], "sku_id string")
+    query = J.start_decayed_level(spark, landing, targets, new_work_dir(spark, "out"), checkpoint)
+    query.processAllAvailable()
+    query.stop()
+    assert sorted(r["units"] for r in spark.read.parquet(f"{checkpoint}/records/added=*").collect()) == [0, 5]
