@@ -21,3 +21,11 @@ def test_partitions_grow_with_the_input(spark, small_dir, monkeypatch):
 def test_a_mid_sized_feed_gets_more_partitions_than_cores(spark, small_dir, monkeypatch):
     monkeypatch.setattr(partitions, "input_bytes", lambda df: 100 << 20)
     assert distinct_traffic(read_table(spark, small_dir, TRAFFIC)).rdd.getNumPartitions() == 25
+
+
+def test_a_well_compressed_feed_is_split_by_its_rows(spark, tmp_path, monkeypatch):
+    row = "20180301 as data_date, 'GD' || id % 50 as goods_id, 1L as goods_click, 1L as cart_click, 1L as favorites_click, 1L as sales_uv, 1 as onsale_days"
+    spark.range(20_000).selectExpr(*row.split(", ")).write.parquet(f"{tmp_path}/{TRAFFIC}.parquet")
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 1000)
+    rows = distinct_traffic(read_table(spark, str(tmp_path), TRAFFIC))
+    assert rows.rdd.getNumPartitions() == 20 and rows.count() == 50
