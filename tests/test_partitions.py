@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from demandlens.operators import partitions
 from demandlens.operators.sales import sales_restatements
-from demandlens.operators.traffic import distinct_traffic
+from demandlens.operators.traffic import distinct_traffic, stage_target_traffic
 from demandlens.sources.tables import SALES, TRAFFIC, read_table
 
 
@@ -29,3 +29,19 @@ def test_a_well_compressed_feed_is_split_by_its_rows(spark, tmp_path, monkeypatc
     monkeypatch.setattr(partitions, "PARTITION_ROWS", 1000)
     rows = distinct_traffic(read_table(spark, str(tmp_path), TRAFFIC))
     assert rows.rdd.getNumPartitions() == 20 and rows.count() == 50
+
+
+def test_target_traffic_is_joined_in_the_partitions_it_is_grouped_in(spark, small_dir, monkeypatch):
+    """The feed is shuffled once, by the number of its rows, even if the goods list can't be broadcast."""
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 100)
+    daily = read_table(spark, small_dir, TRAFFIC)
+    goods = daily.select("goods_id").distinct()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        staged = stage_target_traffic(daily, goods)
+        plan = staged._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("REPARTITION_BY_NUM") == 1 and plan.count("Exchange hashpartitioning") == 2
+        assert staged.count() == distinct_traffic(daily).where("goods_id is not null").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
